@@ -42,12 +42,23 @@ def device_features(ranked: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "feature").agg(F.max("value").alias("value"))
 
 
+def features_from_aggregates(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """Session features from the two additive aggregates they depend on.
+
+    ``totals`` is ``(user_id, device_type, total_secs)`` and ``counts`` is
+    ``(user_id, column, value, rows)``. Because both are sums, partial
+    aggregates of separate batches can be added up and fed here, which is
+    what the incremental feature table does.
+    """
+    devices = device_features(activity.ranked_devices(totals))
+    named = encoding.count_features(counts, "user_id") \
+        .select("user_id", "feature", F.col("count").cast("double").alias("value"))
+    return devices.unionByName(named).where(F.col("value") != 0)
+
+
 def session_feature_rows(sessions: DataFrame) -> DataFrame:
     """Long-form session features per user, zeros omitted."""
-    devices = device_features(device_rank_rows(sessions))
-    counts = encoding.count_features(session_counts(sessions), "user_id") \
-        .select("user_id", "feature", F.col("count").cast("double").alias("value"))
-    return devices.unionByName(counts).where(F.col("value") != 0)
+    return features_from_aggregates(activity.device_totals(sessions), session_counts(sessions))
 
 
 # ---- named jobs -----------------------------------------------------------
