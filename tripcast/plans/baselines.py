@@ -166,3 +166,30 @@ def multiclass_log_loss(spark: SparkSession, folder: str, segment: str = "signup
     overall = losses.agg(F.lit(None).cast("int").alias("fold"), F.count(F.lit(1)).alias("accounts"),
                          F.avg("_loss").alias("log_loss"))
     return per_fold.unionByName(overall)
+
+
+def baseline_ndcg5(spark: SparkSession, folder: str, segment: str = "signup_app", k: int = 5) -> DataFrame:
+    """NDCG@5 of the segment-share ranking on the stratified folds.
+
+    Each held-out account's labels are ranked by their count among
+    other-fold accounts of the same segment (ties to the later label, zero
+    counts last); the account scores 1/log2(1 + position) when its label is in
+    the first five, else 0. One row per fold and a null-fold row over all
+    accounts. With a single relevant label, NDCG equals this discounted gain.
+    """
+    accounts, other = _fold_segment_counts(spark, folder, segment)
+    labels = all_labels(src.train_users(spark, folder))
+    per = other.groupBy("fold", segment).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(LABEL), F.col("other")))).alias("scores"))
+    order = F.transform(
+        F.sort_array(F.transform("_labels", lambda l: F.struct(F.coalesce(F.col("scores")[l], F.lit(0)).alias("c"),
+                                                               l.alias("label"))), asc=False),
+        lambda s: s["label"])
+    ranked = per.select("fold", segment, "scores", labels.alias("_labels")).select("fold", segment, order.alias("_order"))
+    pos = F.array_position(F.col("_order"), F.col(LABEL))
+    gain = F.when((pos >= 1) & (pos <= k), F.lit(1.0) / F.log2(pos + F.lit(1))).otherwise(F.lit(0.0))
+    gains = accounts.join(ranked, on=["fold", segment], how="inner").select("fold", gain.alias("_g"))
+    per_fold = gains.groupBy("fold").agg(F.count(F.lit(1)).alias("accounts"), F.avg("_g").alias("ndcg5"))
+    overall = gains.agg(F.lit(None).cast("int").alias("fold"), F.count(F.lit(1)).alias("accounts"),
+                        F.avg("_g").alias("ndcg5"))
+    return per_fold.unionByName(overall)
