@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its reference SQL run by DuckDB on the same tables."""
+"""Compare a Spark job's rows with the SQL statement of its expected result, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on the small tables and
+"""Every deterministic job against the SQL of its expected result, on the small tables and
 on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest

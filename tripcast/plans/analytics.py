@@ -33,8 +33,8 @@ def mix(df: DataFrame, group: list[str], label: str = LABEL) -> DataFrame:
 def destination_distribution(spark: SparkSession, folder: str) -> DataFrame:
     train = src.train_users(spark, folder)
     counts = train.groupBy(F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("accounts"))
-    everything = train.select(F.count(F.lit(1))).scalar()
-    return counts.select("label", "accounts", (F.col("accounts") / everything).alias("share"))
+    return counts.select("label", "accounts",
+                         (F.col("accounts") / F.sum("accounts").over(Window.partitionBy())).alias("share"))
 
 
 def booking_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:

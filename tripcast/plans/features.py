@@ -158,6 +158,14 @@ def _rows_of(keys: DataFrame, users_long: DataFrame, sess_long: DataFrame) -> Da
     return u.unionByName(s)
 
 
+def scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the scoring accounts only (test rows with an unseen id)."""
+    train, test = user_plans.load_users(spark, folder)
+    users_long, sess_long = feature_sets(spark, folder)
+    scoring_ids = test.select("id").join(train.select("id"), on="id", how="left_anti")
+    return _rows_of(scoring_ids, users_long, sess_long).select("id", "feature", "value")
+
+
 def matrices(spark: SparkSession, folder: str, out: str | None = None) -> dict:
     """Training matrix, scoring matrix and feature list, written once and read back.
 

@@ -94,22 +94,34 @@ def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions_quality_check(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Rule counts over the log; rows with no account (null or orphan id) are quarantined."""
+    """Rule counts over the log; rows with no account (null or orphan id) are quarantined.
+
+    Every rule is a property of a whole row, so the report is computed from
+    the distinct whole rows with their copy counts: one scan and one
+    partial-aggregated shuffle of the log, plus the small per-user anti join
+    that finds orphan ids.
+    """
     sessions = src.web_sessions(spark, folder)
-    orphans = orphan_user_rows(spark, folder)
-    counts = sessions.agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count(F.when(F.col("user_id").isNull(), 1)).alias("null_user"),
-        F.count(F.when(F.col("action").isNull(), 1)).alias("null_action"),
-        F.count(F.when(F.col("device_type").isNull(), 1)).alias("null_device"),
-        F.count(F.when(F.col("secs_elapsed").isNull(), 1)).alias("null_secs"),
-        F.count(F.when(F.length("action_detail") > LONG_DETAIL_CHARS, 1)).alias("long_detail"),
+    copies = activity.whole_row_copies(sessions)
+    orphans = orphan_user_rows(spark, folder).select("user_id").withColumn("_orphan", F.lit(True))
+    flagged = copies.join(orphans, on="user_id", how="left")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
+
+    counts = flagged.agg(
+        F.sum("copies").alias("_all"),
+        rows_where(F.col("user_id").isNull()).alias("null_user"),
+        rows_where(F.col("_orphan").isNotNull()).alias("orphan_user"),
+        rows_where(F.col("action").isNull()).alias("null_action"),
+        rows_where(F.col("device_type").isNull()).alias("null_device"),
+        rows_where(F.col("secs_elapsed").isNull()).alias("null_secs"),
+        rows_where(F.length("action_detail") > LONG_DETAIL_CHARS).alias("long_detail"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
     )
-    distinct_rows = activity.whole_row_copies(sessions).select(F.count(F.lit(1))).scalar()
-    orphan_rows = orphans.select(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
-    counts = counts.select("*", orphan_rows.alias("orphan_user"), (F.col("_all") - distinct_rows).alias("repeated"))
     report = _rule_rows(counts, SESSION_RULES, ["_all"]).select(
-        "rule", "rows", F.when(F.col("_all") == 0, F.lit(0.0)).otherwise(F.col("rows") / F.col("_all")).alias("share"))
+        "rule", "rows",
+        F.when(F.coalesce(F.col("_all"), F.lit(0)) == 0, F.lit(0.0)).otherwise(F.col("rows") / F.col("_all")).alias("share"))
 
     null_rows = sessions.where(F.col("user_id").isNull()).withColumn("rule", F.lit("null_user"))
     orphan_log = sessions.join(orphans.select("user_id"), on="user_id", how="left_semi") \

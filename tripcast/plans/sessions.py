@@ -159,13 +159,17 @@ def session_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_usage_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device type: users, rows, seconds and share of all seconds, in one pass.
+
+    The grand total is a window over the per-device aggregate (a handful of
+    rows), not a second scan of the log.
+    """
     sessions = src.web_sessions(spark, folder)
     per = sessions.groupBy("device_type").agg(
         F.count_distinct("user_id").alias("users"),
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("secs_elapsed"), F.lit(0.0)).alias("total_secs"))
-    # Grand total as a scalar subquery over the same scan.
-    everything = sessions.select(F.coalesce(F.sum("secs_elapsed"), F.lit(0.0))).scalar()
+    everything = F.sum("total_secs").over(Window.partitionBy())
     share = F.when(everything == 0, F.lit(0.0)).otherwise(F.col("total_secs") / everything)
     return per.select("device_type", "users", "rows", "total_secs", share.alias("secs_share"))
 
@@ -181,12 +185,16 @@ def top_actions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def heavy_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` users with the most rows, their share of the log and whether they are accounts."""
+    """The ``k`` users with the most rows, their share of the log and whether they are accounts.
+
+    Rows are counted per user id with the null id as one group, so the
+    total (for the share) comes from the same aggregate as the ranking.
+    """
     sessions = src.web_sessions(spark, folder)
-    per = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    per = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows")) \
+        .withColumn("_all", F.sum("rows").over(Window.partitionBy()))
     order = [F.col("rows").desc(), F.col("user_id").asc()]
-    top = per.orderBy(*order).limit(k)
-    everything = sessions.select(F.count(F.lit(1))).scalar()
+    top = per.where(F.col("user_id").isNotNull()).orderBy(*order).limit(k)
     train, test = user_plans.load_users(spark, folder)
     known = train.select(F.col("id").alias("user_id")).unionByName(test.select(F.col("id").alias("user_id")))
     # Semi join from the k-row table: only matching ids are kept, one flag per user.
@@ -194,5 +202,5 @@ def heavy_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     flagged = top.join(found, on="user_id", how="left")
     return flagged.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "user_id", "rows",
-        (F.col("rows") / everything).alias("share"),
+        (F.col("rows") / F.col("_all")).alias("share"),
         F.coalesce("in_users", F.lit(False)).alias("in_users"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic jobs, one file per job, named after it.
+"""SQL stating the expected result of each deterministic job, one file per job, named after it.
 
 Each file is a single DuckDB query over views named like the input tables
 (``train_users``, ``test_users``, ``web_sessions``, ``countries``,
