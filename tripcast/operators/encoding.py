@@ -119,10 +119,18 @@ def numeric_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def category_counts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``(key, column, value, rows)``: rows per key and value of each listed column."""
-    long = df.select(key, F.inline(F.array(*[
+    """``(key, column, value, rows)``: rows per key and value of each listed column.
+
+    Rows are first counted per distinct (key, values...) combination, with
+    map-side partial aggregation, and only then expanded to one row per
+    column: the expansion multiplies the (much smaller) combination table
+    instead of the raw rows, and a key holding a large share of the rows with
+    few distinct values collapses before any shuffle.
+    """
+    combos = df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("_n"))
+    long = combos.select(key, "_n", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
-    return long.groupBy(key, "column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return long.groupBy(key, "column", "value").agg(F.sum("_n").alias("rows"))
 
 
 def count_features(counts: DataFrame, key: str) -> DataFrame:

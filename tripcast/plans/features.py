@@ -37,15 +37,20 @@ def user_vocabulary(accounts: DataFrame) -> DataFrame:
     return encoding.vocabulary(category_pairs(accounts))
 
 
-def user_feature_rows(accounts: DataFrame, variant: bool = False) -> DataFrame:
+def user_feature_rows(accounts: DataFrame, variant: bool = False,
+                      vocabulary_of: DataFrame | None = None) -> DataFrame:
     """Long-form user features of cleaned accounts.
 
     Indicators named by owner of each short name, age, nine calendar parts and
     a floored day gap. The variant form (accounts with sessions) uses the day
     of month of first activity and the gap from creation to first activity.
+    Name owners come from the vocabulary of ``vocabulary_of`` (default: the
+    accounts themselves), so a subset of accounts can be encoded with the
+    names of the whole population.
     """
     pairs = category_pairs(accounts)
-    owners = encoding.name_owners(encoding.vocabulary(pairs))
+    vocab_pairs = pairs if vocabulary_of is None else category_pairs(vocabulary_of)
+    owners = encoding.name_owners(encoding.vocabulary(vocab_pairs))
     indicators = encoding.indicator_rows(pairs, owners, "id").withColumn("value", F.lit(1.0))
 
     created, active = F.col("date_account_created"), F.col("timestamp_first_active")
@@ -68,6 +73,18 @@ def user_feature_rows(accounts: DataFrame, variant: bool = False) -> DataFrame:
     return indicators.unionByName(numbers)
 
 
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work folder and read it back.
+
+    Jobs that use one feature set several times (name list, wide table,
+    matrices) then re-read a compact Parquet table instead of re-running
+    the plan that built it; it also cuts the lineage for recovery.
+    """
+    path = fresh_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _write_wide(spark: SparkSession, long: DataFrame, key: str, out: str | None, name: str) -> str:
     names = encoding.bounded_names(long)
     path = out or fresh_path(spark, name)
@@ -124,6 +141,7 @@ def user_features(spark: SparkSession, folder: str, wide_out: str | None = None,
     """Long-form user features of every account; also writes the wide table."""
     long = user_feature_rows(user_plans.cleaned_accounts(spark, folder))
     if write_wide:
+        long = materialise(spark, long, "user_features")
         _write_wide(spark, long, "id", wide_out, "user_features_wide")
     return long
 
@@ -134,17 +152,17 @@ def active_user_features(spark: SparkSession, folder: str) -> DataFrame:
     sessions = src.web_sessions(spark, folder)
     seen = sessions.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
     active = acc.join(seen, on="id", how="left_semi")
-    users_long = user_feature_rows(active, variant=True)
+    users_long = user_feature_rows(active, variant=True, vocabulary_of=acc)
     sess_long = session_plans.session_feature_rows(sessions).withColumnRenamed("user_id", "id") \
         .join(active.select("id"), on="id", how="left_semi")
     return users_long.unionByName(sess_long)
 
 
 def feature_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """User features of every account and session features of every session user."""
+    """User features of every account and session features of every session user, each written once."""
     users_long = user_feature_rows(user_plans.cleaned_accounts(spark, folder))
     sess_long = session_plans.session_feature_rows(src.web_sessions(spark, folder)).withColumnRenamed("user_id", "id")
-    return users_long, sess_long
+    return materialise(spark, users_long, "user_feature_rows"), materialise(spark, sess_long, "session_feature_rows")
 
 
 def feature_list(users_long: DataFrame, sess_long: DataFrame) -> DataFrame:

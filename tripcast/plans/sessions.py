@@ -133,6 +133,10 @@ def session_features(spark: SparkSession, folder: str, wide_out: str | None = No
     """Long-form session features; also writes the wide table (one column per name)."""
     long = session_feature_rows(src.web_sessions(spark, folder))
     if write_wide:
+        # Written once: the name list, the wide table and the caller all read it back.
+        path = fresh_path(spark, "session_feature_rows")
+        long.write.mode("overwrite").parquet(path)
+        long = spark.read.parquet(path)
         names = encoding.bounded_names(long)
         encoding.to_wide(long, "user_id", names).write.mode("overwrite") \
             .parquet(wide_out or fresh_path(spark, "session_features_wide"))

@@ -10,7 +10,7 @@ clean AS (
             strptime(CAST(timestamp_first_active AS VARCHAR), '%Y%m%d%H%M%S') AS a,
             CASE WHEN age > 15 AND age < 90 AND NOT isnan(age) THEN age ELSE -1.0 END AS clean_age,
             coalesce(first_affiliate_tracked, '-1') AS tracked
-  FROM acc2),
+  FROM acc),
 pairs AS (
   SELECT id, 'gender' AS col, 0 AS pos, gender AS value FROM clean
   UNION ALL SELECT id, 'signup_method', 1, signup_method FROM clean
@@ -66,6 +66,6 @@ allf AS (
   UNION ALL
   SELECT user_id, feature, CAST(count(*) AS DOUBLE) FROM cnt GROUP BY user_id, feature),
 sf AS (SELECT user_id AS id, feature, value FROM allf WHERE value <> 0)
-SELECT id, feature, value FROM uf
+SELECT id, feature, value FROM uf WHERE id IN (SELECT id FROM acc2)
 UNION ALL
 SELECT id, feature, value FROM sf WHERE id IN (SELECT id FROM acc2)
