@@ -143,3 +143,23 @@ def session_user_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("source", "year").agg(
         F.count(F.lit(1)).alias("accounts"), F.count("_seen").alias("with_sessions")) \
         .withColumn("coverage", F.col("with_sessions") / F.col("accounts"))
+
+
+def action_booking_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session action: training accounts that used it, how many of them booked, and the lift.
+
+    ``booked_share`` is the share of those accounts whose label is not 'NDF';
+    ``lift`` divides it by the share among all training accounts, so values
+    above 1 mark actions that go with booking. The log is first reduced to
+    distinct (user, action) pairs, then joined to the accounts on the user.
+    """
+    train = src.train_users(spark, folder).select(
+        "id", F.when(F.col(LABEL) != NO_BOOKING, 1).otherwise(0).alias("_booked"))
+    overall = train.select(F.avg("_booked")).scalar()
+    pairs = src.web_sessions(spark, folder).where(F.col("user_id").isNotNull() & F.col("action").isNotNull()) \
+        .groupBy(F.col("user_id").alias("id"), "action").agg(F.count(F.lit(1)).alias("_rows"))
+    per = pairs.join(train, on="id", how="inner").groupBy("action").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_booked").cast("bigint").alias("booked"))
+    share = F.col("booked") / F.col("users")
+    return per.select("action", "users", "booked", share.alias("booked_share"),
+                      F.when(overall > 0, share / overall).alias("lift"))
