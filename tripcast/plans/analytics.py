@@ -121,7 +121,7 @@ def age_gender_population_features(spark: SparkSession, folder: str) -> DataFram
         F.lower("gender").alias("sex"), band_of_bucket(F.col("age_bucket")).alias("band"),
         "country_destination", "age_bucket", "population_in_thousands",
         (F.col("population_in_thousands") / total).alias("share"))
-    return people.join(pop, on=["sex", "band"], how="inner").select(
+    return people.join(src.broadcast_lookup(pop), on=["sex", "band"], how="inner").select(
         "id", "country_destination", "age_bucket", "population_in_thousands", "share")
 
 

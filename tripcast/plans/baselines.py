@@ -71,7 +71,7 @@ def baseline_top5(spark: SparkSession, folder: str) -> DataFrame:
 def top5_with_destination_facts(spark: SparkSession, folder: str) -> DataFrame:
     facts = src.countries(spark, folder).select(
         F.col("country_destination").alias("country"), "distance_km", "destination_language")
-    return baseline_top5(spark, folder).join(facts, on="country", how="left").select(
+    return baseline_top5(spark, folder).join(src.broadcast_lookup(facts), on="country", how="left").select(
         "id", "rank", "country", "distance_km", "destination_language")
 
 

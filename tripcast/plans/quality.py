@@ -33,8 +33,8 @@ def _rule_rows(counts: DataFrame, rules, prefix_cols) -> DataFrame:
 def _user_rule_counts(df: DataFrame, other_ids: DataFrame, codes: DataFrame | None) -> DataFrame:
     flagged = df.join(other_ids.distinct().withColumn("_shared", F.lit(True)), on="id", how="left")
     if codes is not None:
-        flagged = flagged.join(codes.select(F.col("country_destination").alias("_code")).distinct()
-                               .withColumn("_known", F.lit(True)),
+        flagged = flagged.join(src.broadcast_lookup(codes.select(F.col("country_destination").alias("_code"))
+                                                    .distinct().withColumn("_known", F.lit(True))),
                                flagged[schemas.LABEL] == F.col("_code"), how="left")
         label = F.col(schemas.LABEL)
         bad = ~(label.isNotNull() & (label.isin(*KNOWN_LABELS) | F.col("_known").isNotNull()))
@@ -180,12 +180,10 @@ def frequent_actions_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Actions with at least 1% of rows, in one pass.
 
     A grouped count with map-side combine is exact and costs one shuffle of
-    (tasks x distinct actions) rows; the threshold uses the total of the
-    same aggregate, so the log is read once.
+    (tasks x distinct actions) rows; the threshold is a scalar subquery over
+    the same aggregate, whose shuffle Spark reuses, so the log is read once.
     """
     sessions = src.web_sessions(spark, folder).where(F.col("action").isNotNull())
     per = sessions.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql import Window
-    total = F.sum("rows").over(Window.partitionBy())
-    return per.withColumn("_n", total).where(F.col("rows") >= F.lit(FREQUENT_SHARE) * F.col("_n")) \
-        .select("action", "rows")
+    total = per.select(F.sum("rows")).scalar()
+    return per.where(F.col("rows") >= F.lit(FREQUENT_SHARE) * total).select("action", "rows")

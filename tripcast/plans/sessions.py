@@ -191,14 +191,16 @@ def top_actions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def heavy_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most rows, their share of the log and whether they are accounts.
 
-    Rows are counted per user id with the null id as one group, so the
-    total (for the share) comes from the same aggregate as the ranking.
+    Rows are counted per user id with the null id as one group; the total
+    (for the share) is a scalar subquery over that same aggregate, whose
+    shuffle Spark reuses, and the top ``k`` is taken with per-task heaps, so
+    no step gathers all users in one task.
     """
     sessions = src.web_sessions(spark, folder)
-    per = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows")) \
-        .withColumn("_all", F.sum("rows").over(Window.partitionBy()))
+    per = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    everything = per.select(F.sum("rows")).scalar()
     order = [F.col("rows").desc(), F.col("user_id").asc()]
-    top = per.where(F.col("user_id").isNotNull()).orderBy(*order).limit(k)
+    top = per.where(F.col("user_id").isNotNull()).orderBy(*order).limit(k).withColumn("_all", everything)
     train, test = user_plans.load_users(spark, folder)
     known = train.select(F.col("id").alias("user_id")).unionByName(test.select(F.col("id").alias("user_id")))
     # Semi join from the k-row table: only matching ids are kept, one flag per user.
