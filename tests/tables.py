@@ -1,4 +1,7 @@
-"""Small hand-built input tables written as Parquet, laid out like the real inputs."""
+"""Small hand-built input tables written as Parquet, laid out like the real inputs.
+
+Every row built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
