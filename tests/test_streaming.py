@@ -80,3 +80,19 @@ def test_upsert_is_idempotent(spark, tmp_folder):
     once = as_set(table.read())
     table.commit(upsert_keep_existing(table.read(), update, "id"))
     assert as_set(table.read()) == once == {("a", "US"), ("b", None), ("c", None)}
+
+
+def test_compaction_keeps_totals_and_ignores_replays(spark, tmp_folder):
+    from tripcast.sources.keyed import BatchLog
+    out = f"{tmp_folder}/log"
+    log = BatchLog(spark, out)
+    batch = spark.createDataFrame(ROWS, schemas.WEB_SESSIONS)
+    log.write(session_plans.session_counts(batch), 0)
+    log.write(session_plans.session_counts(batch), 1)
+    before = as_set(stream_sessions.action_counts(spark, out))
+    assert stream_sessions.compact_action_counts(spark, out) == 1
+    assert as_set(stream_sessions.action_counts(spark, out)) == before
+    log.write(session_plans.session_counts(batch), 1)  # a replay of a compacted batch
+    log.write(session_plans.session_counts(batch), 2)
+    total = stream_sessions.action_counts(spark, out).agg(F.sum("rows")).first()[0]
+    assert total == 3 * 3 * len(ROWS)
