@@ -26,6 +26,7 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def drop_if_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Drop the listed columns that exist; absent ones are ignored."""
     return df.drop(*[c for c in columns if c in df.columns])
 
 

@@ -31,6 +31,7 @@ def mix(df: DataFrame, group: list[str], label: str = LABEL) -> DataFrame:
 
 
 def destination_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Training accounts per destination label and each label's share."""
     train = src.train_users(spark, folder)
     counts = train.groupBy(F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("accounts"))
     return counts.select("label", "accounts",
@@ -38,6 +39,7 @@ def destination_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def booking_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of training accounts that booked, per month (yyyy-MM) of account creation."""
     train = src.train_users(spark, folder)
     month = F.date_format(user_plans.created_filled(train), "yyyy-MM")
     booked = F.sum(F.when(F.col(LABEL) != NO_BOOKING, 1).otherwise(0))
@@ -47,6 +49,7 @@ def booking_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from creation to first booking per destination, negative leads counted."""
     train = src.train_users(spark, folder).where(
         F.col("date_first_booking").isNotNull() & F.col("date_account_created").isNotNull())
     lead = F.datediff(F.to_date("date_first_booking", "yyyy-MM-dd"), F.to_date("date_account_created", "yyyy-MM-dd"))
@@ -60,6 +63,7 @@ def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_profile_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Age statistics per destination over plausible ages, with missing and implausible ages counted."""
     train = src.train_users(spark, folder)
     valid = cleaning.inside_open("age", user_plans.AGE_LOW, user_plans.AGE_HIGH)
     return train.select(F.col(LABEL).alias("label"), "age", valid.alias("valid")).groupBy("label").agg(
@@ -74,15 +78,18 @@ def age_profile_by_destination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_by_signup_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination mix per sign-up method and app among training accounts."""
     return mix(src.train_users(spark, folder), ["signup_method", "signup_app"]).select(
         "signup_method", "signup_app", "label", "accounts", "share")
 
 
 def language_destination_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination mix per account language; a missing language is its own group."""
     return mix(src.train_users(spark, folder), ["language"]).select("language", "label", "accounts", "share")
 
 
 def device_destination_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination mix per primary session device (ties to the first name; null without sessions)."""
     train = src.train_users(spark, folder).select("id", LABEL)
     prof = session_plans.device_profile(src.web_sessions(spark, folder)) \
         .select(F.col("user_id").alias("id"), "primary_device")
@@ -97,6 +104,7 @@ def band_of_bucket(bucket: Column) -> Column:
 
 
 def country_population_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Population per destination, sex and age band, with band order and share of the sex total."""
     bkts = src.age_gender_bkts(spark, folder)
     total = F.sum("population_in_thousands").over(Window.partitionBy("country_destination", "gender"))
     return bkts.select(
@@ -126,6 +134,7 @@ def age_gender_population_features(spark: SparkSession, folder: str) -> DataFram
 
 
 def signup_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts created per day, training and test rows counted apart."""
     stacked = user_plans.stacked_users(spark, folder, source_flag=True)
     day = F.to_date(user_plans.created_filled(stacked))
     return stacked.groupBy(day.alias("day")).agg(
@@ -134,6 +143,7 @@ def signup_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_user_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with any session rows, per source table and creation year."""
     stacked = user_plans.stacked_users(spark, folder, source_flag=True)
     seen = src.web_sessions(spark, folder).where(F.col("user_id").isNotNull()) \
         .select(F.col("user_id").alias("id")).distinct().withColumn("_seen", F.lit(1))

@@ -65,10 +65,12 @@ def baseline_ranking(spark: SparkSession, folder: str, k: int = 5, segment: str
 
 
 def baseline_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best destinations per scoring account by share within its sign-up app."""
     return baseline_ranking(spark, folder, k=5)
 
 
 def top5_with_destination_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline top five with each destination's distance and language (null for non-countries)."""
     facts = src.countries(spark, folder).select(
         F.col("country_destination").alias("country"), "distance_km", "destination_language")
     return baseline_top5(spark, folder).join(src.broadcast_lookup(facts), on="country", how="left").select(
@@ -100,16 +102,19 @@ def top_k_classes(spark: SparkSession, folder: str, k: int = 3, segment: str = "
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Three folds per label, contiguous blocks in id order."""
     train = src.train_users(spark, folder)
     return fold_ops.stratified_folds(train, "id", LABEL, FOLDS).withColumnRenamed(LABEL, "label")
 
 
 def hashed_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Three folds from a hash of the id alone."""
     train = src.train_users(spark, folder)
     return fold_ops.hashed_folds(train, "id", LABEL, FOLDS).withColumnRenamed(LABEL, "label")
 
 
 def majority_class_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of always predicting the most common label (ties to the first in binary order)."""
     train = src.train_users(spark, folder)
     counts = train.groupBy(F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("accounts"))
     best = counts.orderBy(F.col("accounts").desc(), F.col("label").asc()).limit(1)

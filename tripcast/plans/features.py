@@ -34,6 +34,7 @@ def category_pairs(accounts: DataFrame) -> DataFrame:
 
 
 def user_vocabulary(accounts: DataFrame) -> DataFrame:
+    """Distinct (column, value) pairs of the ten attributes with names and counts."""
     return encoding.vocabulary(category_pairs(accounts))
 
 
@@ -95,6 +96,7 @@ def _write_wide(spark: SparkSession, long: DataFrame, key: str, out: str | None,
 # ---- named jobs -----------------------------------------------------------
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attribute value with its slug, short and full feature names and account count."""
     vocab = user_vocabulary(user_plans.cleaned_accounts(spark, folder))
     return vocab.select("column", "value", "slug", "short_name", "full_name", "accounts")
 
@@ -210,10 +212,12 @@ def matrices(spark: SparkSession, folder: str, out: str | None = None) -> dict:
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-form features and label of every training account."""
     return matrices(spark, folder)["training"]
 
 
 def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-form features of every scoring account, on the training feature list."""
     return matrices(spark, folder)["scoring"]
 
 
@@ -226,6 +230,7 @@ def label_code_table(train: DataFrame) -> DataFrame:
 
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels coded 0..K-1 in binary text order, with account counts."""
     return label_code_table(src.train_users(spark, folder))
 
 
@@ -258,6 +263,7 @@ def vectors_from(spark: SparkSession, mats: dict, train: DataFrame) -> tuple[Dat
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense feature array and label code per training account, features in name order."""
     mats = matrices(spark, folder)
     train_vec, _, _ = vectors_from(spark, mats, src.train_users(spark, folder))
     return train_vec.select("id", "label_code", "features")

@@ -21,9 +21,11 @@ def ingest_csv(spark: SparkSession, paths: Sequence[str] | str, schema, quaranti
 
 def ingest_users_csv(spark: SparkSession, paths: Sequence[str] | str, quarantine: str | None = None,
                      null_tokens: Sequence[str] = csv_io.NULL_TOKENS) -> DataFrame:
+    """Account CSV exports parsed against the training schema; rejects quarantined."""
     return ingest_csv(spark, paths, schemas.TRAIN_USERS, quarantine, null_tokens)
 
 
 def ingest_sessions_csv(spark: SparkSession, paths: Sequence[str] | str, quarantine: str | None = None,
                         null_tokens: Sequence[str] = csv_io.NULL_TOKENS) -> DataFrame:
+    """Session-log CSV exports parsed against the log schema; rejects quarantined."""
     return ingest_csv(spark, paths, schemas.WEB_SESSIONS, quarantine, null_tokens)

@@ -58,6 +58,7 @@ def _user_rule_counts(df: DataFrame, other_ids: DataFrame, codes: DataFrame | No
 
 
 def user_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each account data rule, per export."""
     train, test = user_plans.load_users(spark, folder)
     codes = src.countries(spark, folder)
     a = _rule_rows(_user_rule_counts(train, test.select("id"), codes), USER_RULES, [F.lit("train_users").alias("table")])
@@ -90,6 +91,7 @@ def orphan_user_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Session user ids that match no account, with their row counts."""
     return orphan_user_rows(spark, folder).select("user_id", "rows")
 
 
@@ -147,11 +149,13 @@ def null_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count and share of every column of the three growing tables."""
     parts = [null_counts(src.read_table(spark, folder, t), t) for t in ("train_users", "test_users", "web_sessions")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def duplicate_session_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct whole session rows with the number of copies of each."""
     return activity.whole_row_copies(src.web_sessions(spark, folder))
 
 
@@ -163,6 +167,7 @@ FREQUENT_SHARE = 0.01
 
 
 def secs_elapsed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of durations per device type."""
     sessions = src.web_sessions(spark, folder).where(
         F.col("device_type").isNotNull() & F.col("secs_elapsed").isNotNull())
     q = F.percentile_approx("secs_elapsed", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -172,6 +177,7 @@ def secs_elapsed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_users_per_action_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per action (HyperLogLog++)."""
     sessions = src.web_sessions(spark, folder).where(F.col("action").isNotNull() & F.col("user_id").isNotNull())
     return sessions.groupBy("action").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"))
 

@@ -64,22 +64,26 @@ def session_feature_rows(sessions: DataFrame) -> DataFrame:
 # ---- named jobs -----------------------------------------------------------
 
 def fill_session_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The session log with every missing text value, user id included, read as 'not provided'."""
     sessions = src.web_sessions(spark, folder)
     return cleaning.fill_text(sessions, schemas.SESSION_TEXT, schemas.NOT_PROVIDED)
 
 
 def device_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total seconds per user and device, with the user's largest total on every row."""
     totals = activity.device_totals(src.web_sessions(spark, folder))
     return activity.with_user_max(totals).select("user_id", "device_type", "total_secs", "user_max_secs")
 
 
 def primary_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device tied at a user's largest total seconds."""
     ranked = device_rank_rows(src.web_sessions(spark, folder))
     return ranked.where(F.col("rank") == 1).select(
         "user_id", F.col("device_type").alias("primary_device"), F.col("total_secs").alias("primary_secs"))
 
 
 def secondary_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device tied at the largest total strictly below the user's primary total."""
     ranked = device_rank_rows(src.web_sessions(spark, folder))
     return ranked.where(F.col("rank") == 2).select(
         "user_id", F.col("device_type").alias("secondary_device"), F.col("total_secs").alias("secondary_secs"))
@@ -119,10 +123,12 @@ def user_device_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per user and value of action, action type and action detail."""
     return session_counts(src.web_sessions(spark, folder))
 
 
 def count_encode_column(spark: SparkSession, folder: str, column: str = "action_type") -> DataFrame:
+    """Per-user counts of one session column, named by the value's full slug."""
     sessions = cleaning.fill_text(src.web_sessions(spark, folder), ("user_id", column), schemas.NOT_PROVIDED)
     counts = encoding.category_counts(sessions, "user_id", [column])
     return encoding.count_features(counts, "user_id").select("user_id", "feature", "count")

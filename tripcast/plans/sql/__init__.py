@@ -12,8 +12,10 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the jobs that have an expected-result SQL file."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """Text of one job's expected-result SQL."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -19,6 +19,7 @@ USER_COLUMNS = [name for name, _ in schemas.USER_FIELDS] + [schemas.LABEL]
 
 
 def load_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The training and scoring exports with their declared schemas."""
     return src.train_users(spark, folder), src.test_users(spark, folder)
 
 
@@ -87,6 +88,7 @@ def clean_users(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 
 def parse_user_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed creation and first-activity timestamps per account, with the fill flag."""
     df = account_rows(spark, folder)
     return df.select(
         "id",
@@ -97,14 +99,17 @@ def parse_user_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Age per account, -1 unless strictly between 15 and 90."""
     return cleaned_accounts(spark, folder).select("id", "age")
 
 
 def affiliate_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """first_affiliate_tracked per account, '-1' when missing."""
     return cleaned_accounts(spark, folder).select("id", "first_affiliate_tracked")
 
 
 def calendar_columns(created: Column, active: Column) -> list[Column]:
+    """Weekday, month, quarter and year of creation; hour, weekday, day, month, quarter and year of first activity."""
     return [
         dates.weekday(created).alias("day_account_created"),
         F.month(created).alias("month_account_created"),
@@ -120,11 +125,13 @@ def calendar_columns(created: Column, active: Column) -> list[Column]:
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of each account's creation and first activity."""
     df = cleaned_accounts(spark, folder)
     return df.select("id", *calendar_columns(df["date_account_created"], df["timestamp_first_active"]))
 
 
 def day_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Floored day gaps between creation and first activity, both directions."""
     df = cleaned_accounts(spark, folder)
     created, active = df["date_account_created"], df["timestamp_first_active"]
     return df.select(

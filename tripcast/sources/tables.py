@@ -21,14 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def train_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with a known destination."""
     return read_table(spark, folder, "train_users")
 
 
 def test_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts to score."""
     return read_table(spark, folder, "test_users")
 
 
 def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The web-request log."""
     return read_table(spark, folder, "web_sessions")
 
 
@@ -38,10 +41,12 @@ LOOKUP_ROW_LIMIT = 10_000
 
 
 def countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination facts, one row per country code."""
     return read_table(spark, folder, "countries")
 
 
 def age_gender_bkts(spark: SparkSession, folder: str) -> DataFrame:
+    """Population by destination, age band and sex."""
     return read_table(spark, folder, "age_gender_bkts")
 
 

@@ -46,6 +46,7 @@ def run_daily_signups(spark: SparkSession, landing: str, out: str, checkpoint: s
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest committed day table."""
     df = VersionedTable(spark, out).read()
     if df is None:
         return spark.createDataFrame([], "day date, accounts bigint")
