@@ -79,3 +79,15 @@ def test_top_k_has_no_shuffle(spark):
     got = {(r["id"], r["rank"]): (r["code"], r["probability"]) for r in out.collect()}
     assert got == {("a", 1): (1, 0.8), ("a", 2): (0, 0.2), ("b", 1): (1, 0.5), ("b", 2): (0, 0.5)}
     assert not any(math.isnan(v[1]) for v in got.values())
+
+
+def test_checked_broadcast_falls_back_beyond_the_limit(spark):
+    from tripcast.operators.joins import checked_broadcast
+    small = spark.range(5)
+    big = spark.range(50)
+
+    def plan(df):
+        return spark.range(100).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(checked_broadcast(small, max_rows=10)).lower()
+    assert "strategy=broadcast" not in plan(checked_broadcast(big, max_rows=10)).lower()

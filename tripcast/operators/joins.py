@@ -1,0 +1,27 @@
+"""Size-checked broadcast joins.
+
+Several joins meet a large table with a small one keyed by a handful of
+values (a sign-up app, a device type, a fold): shuffled, every row of the
+most common value would land in one task. Broadcasting the small side avoids
+that, but only when its size is known to be small, so the row count is
+checked first; beyond the limit the join stays a normal shuffle join, where
+adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Only ``max_rows + 1`` rows are counted, so the check stays cheap on a
+    large input.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

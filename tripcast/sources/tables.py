@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast import schemas
+from tripcast.operators.joins import checked_broadcast
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,11 +35,6 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "web_sessions")
 
 
-# Lookup tables of fixed size: one row per destination code (10), and one row per
-# age band x destination x sex (21 x 10 x 2). They do not grow with the data.
-LOOKUP_ROW_LIMIT = 10_000
-
-
 def countries(spark: SparkSession, folder: str) -> DataFrame:
     """Destination facts, one row per country code."""
     return read_table(spark, folder, "countries")
@@ -51,13 +46,6 @@ def age_gender_bkts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broadcast_lookup(df: DataFrame) -> DataFrame:
-    """Broadcast a fixed-size lookup table after checking its row count.
-
-    Joins against these tables have only a handful of distinct keys, so a
-    shuffle join would send all rows of a key to one task; broadcasting is
-    the right plan, and the count check keeps it safe if the table grows.
-    """
-    rows = df.limit(LOOKUP_ROW_LIMIT + 1).count()
-    if rows > LOOKUP_ROW_LIMIT:
-        raise ValueError(f"lookup table has more than {LOOKUP_ROW_LIMIT} rows; not broadcasting it")
-    return F.broadcast(df)
+    """A lookup table (one row per destination, or per band x destination x sex) marked for
+    broadcast after a row-count check; joins against it have only a handful of keys."""
+    return checked_broadcast(df)
