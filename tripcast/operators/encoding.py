@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import text
+from tripcast.operators.joins import checked_broadcast
 
 # Largest number of feature names turned into columns or a dense array.
 MAX_WIDE_COLUMNS = 10_000
@@ -77,8 +78,10 @@ def indicator_rows(pairs: DataFrame, owners: DataFrame, key: str,
     """
     winners = owners.where(F.col("wins") & F.col("value").isNotNull()) \
         .select("column", "value", F.col(name_col).alias("feature"))
-    return pairs.where(F.col("value").isNotNull()).join(winners, on=["column", "value"], how="inner") \
-        .select(key, "feature")
+    # A common value (one language, one browser) holds a large share of the pairs:
+    # broadcast the vocabulary side when its checked size allows.
+    return pairs.where(F.col("value").isNotNull()).join(checked_broadcast(winners), on=["column", "value"],
+                                                         how="inner").select(key, "feature")
 
 
 def bounded_names(names: DataFrame, column: str = "feature", limit: int = MAX_WIDE_COLUMNS) -> list[str]:
@@ -104,7 +107,7 @@ def dense_indicators(keyed_values: DataFrame, key: str, owners: DataFrame, colum
     owned = col_owners.where(F.col("wins") & F.col("value").isNotNull()) \
         .select(F.col("value").alias("_v"), F.col(name_col).alias("_owned"))
     rows = keyed_values.select(key, F.col(column).cast("string").alias("_v")) \
-        .join(owned, on="_v", how="left")
+        .join(checked_broadcast(owned), on="_v", how="left")
     feature = F.explode(F.array(*[F.lit(n) for n in names])).alias("feature")
     exploded = rows.select(key, "_owned", feature)
     return exploded.select(key, "feature",
