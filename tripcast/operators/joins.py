@@ -5,11 +5,14 @@ values (a sign-up app, a device type, a fold): shuffled, every row of the
 most common value would land in one task. Broadcasting the small side avoids
 that, but only when its size is known to be small, so the row count is
 checked first; beyond the limit the join stays a normal shuffle join, where
-adaptive execution can still split skewed partitions.
+adaptive execution can still split skewed partitions. The small side is
+persisted before it is counted, so the count and the join share one
+computation of it.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,11 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+    """``df`` (persisted) marked for broadcast when it has at most ``max_rows`` rows.
 
-    Only ``max_rows + 1`` rows are counted, so the check stays cheap on a
-    large input.
+    Only ``max_rows + 1`` rows are counted. Beyond the limit the persisted
+    frame is returned unmarked and joins by shuffle.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.limit(max_rows + 1).count()
+    return F.broadcast(kept) if rows <= max_rows else kept
