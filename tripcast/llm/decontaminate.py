@@ -5,8 +5,7 @@ query: two neighbouring stretches of text, each as long as the longest item, so
 that each item lies whole in some passage. An item is retrieved when its BM25
 score reaches a share of the score it has for its own text. Items stand in
 blocks, and the index keeps each term's largest score per block; a passage
-whose summed maxima stay below the threshold, over all blocks or in one, is
-not scored there. No item above the threshold is lost by that. Retrieved items
+whose summed maxima stay below the threshold in a block is not scored there. No item above the threshold is lost by that. Retrieved items
 count only if the passage also holds enough of both their question and their
 answer word for word.
 """
@@ -17,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,24 +25,25 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.tables import id_and_text
 
-_WORD = re.compile(r"\w+")
+_PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SENTENCE_END = re.compile(r"[.!?\n]\s+(?=\S)")
 K1, B = 1.2, 0.75
-BLOCK = 16
+BLOCK = 4
 # Text of the test items indexed at once, in bytes; a larger set is searched in several passes.
 INDEX_BYTES = 32 << 20
 
 
-def words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def words(text: str) -> list[bytes]:
+    """Lower-cased words, split at white space and ASCII punctuation, as UTF-8."""
+    return text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
 
 
-def _grams(tokens: list[str]) -> set[tuple[str, ...]]:
+def _grams(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
     n = min(3, len(tokens))
     return {tuple(tokens[k:k + n]) for k in range(len(tokens) - n + 1)} if n else set()
 
 
-def question_and_answer(text: str) -> tuple[list[str], list[str]]:
+def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """Words of an item up to its last sentence, and of its last sentence; of a single sentence, the
     last third is the answer."""
     cut = [m.end() for m in _SENTENCE_END.finditer(text.rstrip())]
@@ -66,7 +67,7 @@ class ItemIndex:
         self.span = max((len(w) for _, w, _ in texts), default=1)
         n, mean = len(texts), np.mean([len(w) for _, w, _ in texts]) if texts else 1.0
         frequency = Counter(t for _, w, _ in texts for t in set(w))
-        postings: dict[str, list[tuple[int, float]]] = {}
+        postings: dict[bytes, list[tuple[int, float]]] = {}
         for k, (_, w, _) in enumerate(texts):
             share = {t: math.log(1 + (n - frequency[t] + 0.5) / (frequency[t] + 0.5))
                      * c * (K1 + 1) / (c + K1 * (1 - B + B * len(w) / mean)) for t, c in Counter(w).items()}
@@ -75,45 +76,48 @@ class ItemIndex:
                 postings.setdefault(t, []).append((k, s / own))
         self.terms = {t: k for k, t in enumerate(postings)}
         self.postings = [(np.array([k for k, _ in p]), np.array([s for _, s in p])) for p in postings.values()]
-        self.blocks = []
-        for items_, scores in self.postings:
-            block, start = np.unique(items_ // BLOCK, return_index=True)
-            self.blocks.append((block, np.maximum.reduceat(scores, start)))
-        # The last entry stands for words that no item has.
-        self.most = np.array([s.max() for _, s in self.postings] + [0.0])
+        # Blocks of all terms one after the other: term k has those from block_at[k] to block_at[k + 1].
+        blocks = []
+        for held, scores in self.postings:
+            block, start = np.unique(held // BLOCK, return_index=True)
+            blocks.append((block, np.maximum.reduceat(scores, start)))
+        self.block_at = np.cumsum([0] + [len(b) for b, _ in blocks])
+        self.block_ids = np.concatenate([b for b, _ in blocks]) if blocks else np.zeros(0, int)
+        self.block_most = np.concatenate([m for _, m in blocks]) if blocks else np.zeros(0)
+        self.n_blocks = n // BLOCK + 1
 
     def search(self, text: str) -> list[tuple[int, float]]:
         """(position of the item, score) of every item that some passage holds."""
         tokens = words(text)
-        none = len(self.terms)
-        ids = np.fromiter((self.terms.get(t, none) for t in tokens), np.int64, len(tokens))
-        at = np.flatnonzero(ids < none)
+        ids = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
+        at = np.flatnonzero(ids >= 0)
         if not len(at):
             return []
-        pairs = np.unique((at // self.span) * none + ids[at])  # each term once per stretch
-        stretch, term = pairs // none, pairs % none
-        bound = np.bincount(stretch, self.most[term], stretch[-1] + 2)
+        pairs = np.unique((at // self.span) * len(self.terms) + ids[at])  # each term once per stretch
+        stretch, term = np.divmod(pairs, len(self.terms))
+        # Largest possible score of each block for each stretch; a passage is a stretch and the next.
+        n = self.block_at[term + 1] - self.block_at[term]
+        entry = np.arange(n.sum()) + np.repeat(self.block_at[term] - np.cumsum(n) + n, n)
+        last = stretch[-1] + 2
+        bound = np.bincount(np.repeat(stretch, n) * self.n_blocks + self.block_ids[entry], self.block_most[entry],
+                            last * self.n_blocks).reshape(last, self.n_blocks)
+        open_ = bound[:-1] + bound[1:] >= self.threshold
         best: dict[int, float] = {}
-        for k in np.flatnonzero(bound[:-1] + bound[1:] >= self.threshold):
+        for k in np.flatnonzero(open_.any(axis=1)):
             held = np.unique(term[np.searchsorted(stretch, k):np.searchsorted(stretch, k + 2)])
-            for item, score in self._above(held):
+            for item, score in self._above(held, open_[k]):
                 if score > best.get(item, 0.0) and self._verified(item, tokens[k * self.span:(k + 2) * self.span]):
                     best[item] = score
         return sorted(best.items())
 
-    def _above(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        block = np.concatenate([self.blocks[t][0] for t in terms])
-        limit = np.bincount(block, np.concatenate([self.blocks[t][1] for t in terms]))
-        open_ = limit >= self.threshold
-        if not open_.any():
-            return []
+    def _above(self, terms: np.ndarray, open_: np.ndarray) -> list[tuple[int, float]]:
         items = np.concatenate([self.postings[t][0] for t in terms])
         scores = np.concatenate([self.postings[t][1] for t in terms])
         kept = open_[items // BLOCK]
         total = np.bincount(items[kept], scores[kept])
         return [(int(k), float(total[k])) for k in np.flatnonzero(total >= self.threshold)]
 
-    def _verified(self, item: int, passage: list[str], share: float = 0.5) -> bool:
+    def _verified(self, item: int, passage: list[bytes], share: float = 0.5) -> bool:
         held: dict[int, set] = {}
         for part in self.parts[item]:
             n = len(next(iter(part))) if part else 0
@@ -124,7 +128,7 @@ class ItemIndex:
         return True
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item_id, score) for every document and every test item that a passage of it holds.
 
@@ -144,7 +148,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(i, index.value.ids[k], s) for i, t in zip(batch["id"], batch["text"]) for k, s in index.value.search(t)]
+                rows = [(i, index.value.ids[k], s) for i, t in zip(batch["id"], batch["text"])
+                        for k, s in index.value.search(t)]
                 yield pd.DataFrame(rows, columns=["id", "item", "score"])
 
         kinds = {name: kind.simpleString() for df in (texts, items) for name, kind in ((f.name, f.dataType) for f in df.schema)}

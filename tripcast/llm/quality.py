@@ -2,13 +2,14 @@
 
 Two generative models, bags of hashed words and word pairs, are counted: one
 over documents known to be good, one over the whole corpus. A document's
-importance weight is the ratio of its probability under the two. Documents are
+importance weight is the ratio of its probability under the two, per n-gram. Documents are
 drawn without replacement in proportion to their weights: seeded Gumbel noise
 is added to the log weights and the k largest sums are kept.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tripcast.llm.tables import id_and_text, saved
 
 FEATURES = 1 << 14
+SMOOTHING = 10.0
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 # Words remembered per task with their hash; beyond this many the memory starts afresh.
 _KNOWN_WORDS = 500_000
@@ -41,15 +43,15 @@ def ngram_features(text: str, hashes: dict[str, int]) -> np.ndarray:
     one = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
     two = (one[:-1] * np.uint64(0x9E3779B1) + one[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7)
     two[one[:-1] == one[1:]] = 1
-    return np.concatenate([one, two]) % np.uint64(FEATURES)
+    return (np.concatenate([one, two]) % np.uint64(FEATURES)).astype(np.int64)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per bucket and task: counts in all documents and in the target ones."""
+    """One row per bucket and task: counts in all documents and in the good examples."""
     hashes, total, target = _Hashes(), np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
     for batch in batches:
         for text, good in zip(batch["text"], batch["good"]):
-            counts = np.bincount(ngram_features(text, hashes).astype(np.int64), minlength=FEATURES)
+            counts = np.bincount(ngram_features(text, hashes), minlength=FEATURES)
             total += counts
             if good:
                 target += counts
@@ -57,18 +59,29 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"bucket": seen, "total": total[seen], "target": target[seen]})
 
 
-def log_ratios(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Log of target over raw probability per n-gram bucket, counted over every document."""
-    marks = good_ids.select(F.col(good_ids.columns[0]).alias("id")).dropna().distinct().withColumn("good", F.lit(True))
-    marked = id_and_text(docs, id_col, text_col).join(marks, "id", "left") \
-        .select("text", F.coalesce("good", F.lit(False)).alias("good"))
-    counts = marked.mapInPandas(_count, "bucket long, total long, target long") \
-        .groupBy("bucket").agg(F.sum("total"), F.sum("target")).collect()  # at most FEATURES rows
-    total, target = np.ones(FEATURES), np.ones(FEATURES)
-    for bucket, n, m in counts:
-        total[bucket] += n
-        target[bucket] += m
-    return np.log(target / target.sum()) - np.log(total / total.sum())
+def _marked(docs: DataFrame, good_ids: DataFrame, examples: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, text, good): at most ``examples`` ids, chosen by hash, are marked, so their list can be broadcast."""
+    ids = good_ids.select(F.col(good_ids.columns[0]).alias("id")).dropna().distinct()
+    ids = ids.orderBy(F.xxhash64("id"), "id").limit(examples).withColumn("good", F.lit(True))
+    return id_and_text(docs, id_col, text_col).join(F.broadcast(ids), "id", "left") \
+        .select("id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+
+
+def log_weight(text: str, good: bool, target: np.ndarray, total: np.ndarray, hashes: dict[str, int]) -> float:
+    """Log of the text's probability under the target model over that under the raw one, per n-gram.
+
+    The text's own n-grams are first taken out of the counts it went into;
+    otherwise every text would look typical of the model that has seen it.
+    Rare buckets are drawn towards a ratio of one.
+    """
+    bucket, n = np.unique(ngram_features(text, hashes), return_counts=True)
+    own = n.sum()
+    rest, rest_total = total[bucket] - n, total.sum() - own
+    held, held_total = (target[bucket] - n, target.sum() - own) if good else (target[bucket], target.sum())
+    if held_total <= 0 or rest_total <= 0:
+        return 0.0
+    share = held_total / rest_total
+    return float((n * np.log((held + SMOOTHING * share) / (rest + SMOOTHING) / share)).sum() / max(own, 1))
 
 
 def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
@@ -96,29 +109,48 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
     return low
 
 
-def resample(docs: DataFrame, good_ids: DataFrame, keep: int | None = None, temperature: float = 0.05, seed: int = 11,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The chosen documents: id, ``log_weight`` and ``draw`` (weight plus noise), one row per chosen input row.
-
-    ``keep`` is the number to draw; by default as many as are likelier under
-    the target model than under the raw one. ``temperature`` scales the noise:
-    at 1 the draw follows the weights exactly, near 0 it takes the largest.
-    Null and empty texts have no n-grams and are never chosen; without good
-    examples nothing tells documents apart and none is.
-    """
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, good_ids, id_col, text_col))
+def _drawn(docs: DataFrame, good_ids: DataFrame, keep: int | None, tolerance: float, temperature: float, seed: int,
+           examples: int, id_col: str, text_col: str) -> DataFrame:
+    marked = _marked(docs, good_ids, examples, id_col, text_col)
+    counts = marked.select("text", "good").mapInPandas(_count, "bucket int, total long, target long") \
+        .groupBy("bucket").agg(F.sum("total"), F.sum("target")).collect()  # at most FEATURES rows
+    total, target = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
+    for bucket, n, m in counts:
+        total[bucket], target[bucket] = n, m
+    models = docs.sparkSession.sparkContext.broadcast((target, total))
 
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def weigh(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         hashes = _Hashes()
-        for texts in batches:
-            yield pd.Series([float(ratios.value[ngram_features(t, hashes).astype(np.int64)].sum()) for t in texts], dtype=float)
+        for texts, goods in batches:
+            yield pd.Series([log_weight(t, g, *models.value, hashes) for t, g in zip(texts, goods)], dtype=float)
 
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = saved(id_and_text(docs, id_col, text_col).filter(F.length("text") > 0)
-                   .select("id", F.pandas_udf(weigh, "double")("text").alias("log_weight"))
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    scored = saved(marked.select("id", F.pandas_udf(weigh, "double")("text", "good").alias("log_weight")).filter("log_weight <> 0")
                    .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)) * temperature), "quality-weights")
-    drawn = scored.filter("log_weight <> 0")
-    available, likelier = drawn.agg(F.count("*"), F.count_if(F.col("log_weight") > 0)).first()
+    available, likelier = scored.agg(F.count("*"), F.count_if(F.col("log_weight") > -tolerance)).first()
     k = min(available, likelier if keep is None else keep)
-    chosen = drawn.filter(F.col("draw") >= kth_largest(drawn, "draw", k)) if k else drawn.limit(0)
-    return chosen.withColumnRenamed("id", id_col)
+    return scored.withColumn("chosen", F.col("draw") >= (kth_largest(scored, "draw", k) if k else math.inf))
+
+
+def resample(docs: DataFrame, good_ids: DataFrame, keep: int | None = None, tolerance: float = 0.15, temperature: float = 0.005,
+             seed: int = 11, examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The chosen documents: id, ``log_weight`` and ``draw`` (weight plus noise), one row per chosen input row.
+
+    Weights are per n-gram, so that long texts do not outweigh short ones.
+    ``keep`` is the number to draw; by default as many as have n-grams that are
+    on average at most ``tolerance`` (in natural logs) rarer in good text than
+    in the corpus. ``temperature`` scales the noise: at 1 the draw follows the
+    weights exactly, near 0 it takes the largest.
+    The target model is counted over at most ``examples`` good documents, the
+    raw one over all documents. Null and empty texts have no n-grams and are
+    never chosen; without good examples nothing tells documents apart and none
+    is. Rows that repeat an id and text are chosen or left together.
+    """
+    return _drawn(docs, good_ids, keep, tolerance, temperature, seed, examples, id_col, text_col) \
+        .filter("chosen").drop("chosen").withColumnRenamed("id", id_col)
+
+
+def keep_resampled(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+    """The same choice as ``resample``, as the chosen rows of ``docs`` with all their columns."""
+    chosen = resample(docs, good_ids, id_col=id_col, **settings).select(id_col).distinct()
+    return docs.join(chosen, id_col, "left_semi").select(docs.columns)

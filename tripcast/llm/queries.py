@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import decontaminate, mixing, quality, sharding, url_filter
+from tripcast.llm import decontaminate, mixing, near_duplicates, quality, sharding, url_filter
 from tripcast.llm.tables import read
 
 URL_RULES = [
@@ -46,3 +46,8 @@ def good_examples(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Documents kept by importance resampling towards those labelled as good."""
     return quality.resample(read(spark, folder, "documents"), good_examples(spark, folder))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
