@@ -21,29 +21,34 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.tables import id_and_text, saved
 
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 SMOOTHING = 10.0
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
-# Words remembered per task with their hash; beyond this many the memory starts afresh.
+_CORE = re.compile(r"\w(?:.*\w)?", re.S)
+# Spellings remembered per task with their hashes; beyond this many the memory starts afresh.
 _KNOWN_WORDS = 500_000
 
 
 class _Hashes(dict):
+    """Two 32-bit hashes per spelling, packed into one number: the word, and the signs around it."""
+
     def __missing__(self, token: str) -> int:
         if len(self) >= _KNOWN_WORDS:
             self.clear()
-        self[token] = value = zlib.crc32(token.encode("utf-8", "surrogatepass"))
-        return value
+        core = _CORE.search(token)
+        word, signs = (core[0], f"{token[:core.start()]} {token[core.end():]}") if core else ("", token)
+        self[token] = both = (zlib.crc32(word.encode("utf-8", "replace")) << 32) | zlib.crc32(signs.encode("utf-8", "replace"))
+        return both
 
 
-def ngram_features(text: str, hashes: dict[str, int]) -> np.ndarray:
-    """Bucket of every token and every pair of neighbours. A token that repeats the one before it
-    counts as the n-gram "repeat", whatever the token."""
-    tokens = _TOKEN.findall(text)
-    one = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
-    two = (one[:-1] * np.uint64(0x9E3779B1) + one[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7)
-    two[one[:-1] == one[1:]] = 1
-    return (np.concatenate([one, two]) % np.uint64(FEATURES)).astype(np.int64)
+def ngram_counts(text: str, hashes: dict[str, int]) -> np.ndarray:
+    """Counts per bucket of words, of the signs around them, and of pairs of neighbouring words. A word
+    that repeats the one before it counts as the pair "repeat", whatever the word."""
+    tokens = text.split()
+    both = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    word, signs = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+    pair = (word[:-1] * np.uint64(0x9E3779B1) + word[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7)
+    pair[word[:-1] == word[1:]] = 1
+    return np.bincount((np.concatenate([word, signs, pair]) & np.uint64(FEATURES - 1)).astype(np.int64), minlength=FEATURES)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,7 +56,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes, total, target = _Hashes(), np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
     for batch in batches:
         for text, good in zip(batch["text"], batch["good"]):
-            counts = np.bincount(ngram_features(text, hashes), minlength=FEATURES)
+            counts = ngram_counts(text, hashes)
             total += counts
             if good:
                 target += counts
@@ -74,8 +79,9 @@ def log_weight(text: str, good: bool, target: np.ndarray, total: np.ndarray, has
     otherwise every text would look typical of the model that has seen it.
     Rare buckets are drawn towards a ratio of one.
     """
-    bucket, n = np.unique(ngram_features(text, hashes), return_counts=True)
-    own = n.sum()
+    n = ngram_counts(text, hashes)
+    bucket = np.flatnonzero(n)
+    n, own = n[bucket], n.sum()
     rest, rest_total = total[bucket] - n, total.sum() - own
     held, held_total = (target[bucket] - n, target.sum() - own) if good else (target[bucket], target.sum())
     if held_total <= 0 or rest_total <= 0:
@@ -132,7 +138,7 @@ def _drawn(docs: DataFrame, good_ids: DataFrame, keep: int | None, tolerance: fl
     return scored.withColumn("chosen", F.col("draw") >= (kth_largest(scored, "draw", k) if k else math.inf))
 
 
-def resample(docs: DataFrame, good_ids: DataFrame, keep: int | None = None, tolerance: float = 0.15, temperature: float = 0.005,
+def resample(docs: DataFrame, good_ids: DataFrame, keep: int | None = None, tolerance: float = 0.2, temperature: float = 0.005,
              seed: int = 11, examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The chosen documents: id, ``log_weight`` and ``draw`` (weight plus noise), one row per chosen input row.
 
