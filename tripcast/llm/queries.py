@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import decontaminate, mixing, near_duplicates, quality, sharding, url_filter
+from tripcast.llm import decontaminate, mixing, near_duplicates, neighbours, quality, sanitise, sharding, toxicity, url_filter
 from tripcast.llm.tables import read
 
 URL_RULES = [
@@ -51,3 +51,18 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and terms that give it away, in every document."""
+    return sanitise.find_personal_data(read(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every 50th one."""
+    return neighbours.nearest_neighbours(read(spark, folder, "embeddings"))
