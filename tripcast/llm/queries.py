@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import decontaminate, mixing, near_duplicates, neighbours, quality, sanitise, sharding, toxicity, url_filter
+from tripcast.llm import decontaminate, language_model, mixing, near_duplicates, neighbours, quality, sanitise, sharding, toxicity, url_filter
 from tripcast.llm.tables import read
 
 URL_RULES = [
@@ -66,3 +66,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every 50th one."""
     return neighbours.nearest_neighbours(read(spark, folder, "embeddings"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document."""
+    return language_model.score_texts(read(spark, folder, "documents"))

@@ -21,9 +21,22 @@ from pyspark.sql import functions as F
 from tripcast.llm.decontaminate import words
 from tripcast.llm.tables import crc_remainder, id_and_text, saved
 
+# Bytes of a word that count as its beginning.
+PREFIX = 6
 STEPS, RATE, DECAY = 300, 0.05, 1e-3
 
 
+def features(text: str) -> set[bytes]:
+    """The text's words, and beginnings that several of its longer words share: two of them, and four.
+
+    Inflected and joined forms of a word are recognised by their beginning,
+    but in a long text one such word may stand there by chance.
+    """
+    held = set(words(text))
+    shared = Counter(w[:PREFIX] for w in held if len(w) > PREFIX)
+    return held | {b"%d^%s" % (n, w) for n in (2, 4) for w, m in shared.items() if m >= n}
+
+
 def train(rows: list[np.ndarray], positive: np.ndarray, features: int, prior: float) -> np.ndarray:
     """Weights per feature, the last one for the constant, of a logistic model of the positive class.
 
@@ -57,7 +70,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = Counter(), Counter()
     for batch in batches:
         for text, positive in zip(batch["text"], batch["positive"]):
-            counts[not positive].update(set(words(text)))
+            counts[not positive].update(features(text))
     toxic, other = counts
     every = list(toxic | other)
     yield pd.DataFrame({"word": every, "toxic": [toxic[w] for w in every], "other": [other[w] for w in every]})
@@ -66,7 +79,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(examples: DataFrame, prior: float, deviations: float = 4.0, vocabulary: int = 50_000) -> tuple[dict[bytes, float], float]:
     """Weight by word, and the constant, from ``examples`` (text, positive), whose number the caller bounds.
 
-    Features are the words that toxic examples hold more often than the others
+    Features are the words and beginnings that toxic examples hold more often than the others
     do, by at least ``deviations`` standard deviations of what chance gives; of
     more than ``vocabulary`` such words, the clearest.
     """
@@ -82,7 +95,7 @@ def fit(examples: DataFrame, prior: float, deviations: float = 4.0, vocabulary:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [sorted(number[w] for w in set(words(t)) if w in number) for t in batch["text"]]
+            held = [sorted(number[w] for w in features(t) if w in number) for t in batch["text"]]
             yield pd.DataFrame({"positive": batch["positive"], "held": held})
 
     encoded = examples.mapInPandas(encode, "positive boolean, held array<int>").toPandas()
@@ -118,8 +131,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights, constant = model.value
         for part in batches:
-            total = np.array([constant + sum(weights[w] for w in weights.keys() & set(words(t))) for t in part], float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+            total = np.array([constant + sum(weights[w] for w in weights.keys() & features(t)) for t in part], float)
+            yield pd.Series(np.exp(-np.logaddexp(0, -total)))
 
     scored = texts.select("id", (crc_remainder("id", folds) == held_out).alias("held_out"), F.pandas_udf(score, "double")("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")).withColumnRenamed("id", id_col)
