@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripcast.functions import dates, text
-from tripcast.operators import cleaning, folds, ranking, tables
+from tripcast.operators import cleaning, encoding, folds, ranking, tables
 
 
 def test_union_by_name_fills_missing_columns(spark):
@@ -81,13 +81,15 @@ def test_top_k_has_no_shuffle(spark):
     assert not any(math.isnan(v[1]) for v in got.values())
 
 
-def test_checked_broadcast_falls_back_beyond_the_limit(spark):
-    from tripcast.operators.joins import checked_broadcast
-    small = spark.range(5)
-    big = spark.range(50)
+def test_capital_sigma_is_lowered_by_itself(spark):
+    df = spark.createDataFrame([("\u039f\u0394\u039f\u03a3",)], "v string")
+    assert df.select(text.slug("v")).first()[0] == "\u03bf\u03b4\u03bf\u03c3"
 
-    def plan(df):
-        return spark.range(100).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
 
-    assert "broadcast" in plan(checked_broadcast(small, max_rows=10)).lower()
-    assert "strategy=broadcast" not in plan(checked_broadcast(big, max_rows=10)).lower()
+def test_wide_output_keeps_every_name(spark, tmp_folder):
+    names = [f"n{k:05d}" for k in range(2_300)]
+    long = spark.createDataFrame([("a", n, 1.0) for n in names] + [("b", "n00000", 2.0)], "id string, feature string, value double")
+    encoding.write_wide(long, "id", tmp_folder)
+    tables = [spark.read.parquet(f"{tmp_folder}/columns={k}") for k in range(3)]
+    assert [c for t in tables for c in t.columns if c != "id"] == names
+    assert tables[0].filter("id = 'b'").first()["n00000"] == 2.0

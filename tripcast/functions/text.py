@@ -22,7 +22,8 @@ def _col(c) -> Column:
 def slug(value) -> Column:
     """Value as text (null as 'nan'), ' ' and '/' to '_', '(' ')' '-' removed, lower case."""
     text = F.coalesce(_col(value).cast("string"), F.lit(MISSING_SLUG))
-    return F.lower(F.translate(text, SLUG_TO_UNDERSCORE + SLUG_DELETED, "_" * len(SLUG_TO_UNDERSCORE)))
+    # Lower-casing whole text would give a capital sigma at the end of a word its final form.
+    return F.lower(F.translate(text, SLUG_TO_UNDERSCORE + "\u03a3" + SLUG_DELETED, "_" * len(SLUG_TO_UNDERSCORE) + "\u03c3"))
 
 
 def short_name(column_name, slug_col) -> Column:

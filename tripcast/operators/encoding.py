@@ -2,8 +2,7 @@
 
 Encoders work in long form -- ``(key, feature, value)`` rows, zeros omitted --
 so their width never depends on the data. A wide table (one column per
-feature) is produced only on request, from an explicit, size-checked list of
-names.
+feature) is produced only on request, in groups of columns.
 
 Vocabularies stay DataFrames: they are joined, never collected, so a
 free-text attribute with millions of values does not pass through the driver.
@@ -17,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import text
-from tripcast.operators.joins import checked_broadcast
 
-# Largest number of feature names turned into columns or a dense array.
-MAX_WIDE_COLUMNS = 10_000
+# Columns per table of a wide output; more names go to further tables with the same key.
+WIDE_COLUMNS = 1_000
 
 
 def unpivot_categories(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -78,36 +76,28 @@ def indicator_rows(pairs: DataFrame, owners: DataFrame, key: str,
     """
     winners = owners.where(F.col("wins") & F.col("value").isNotNull()) \
         .select("column", "value", F.col(name_col).alias("feature"))
-    # A common value (one language, one browser) holds a large share of the pairs:
-    # broadcast the vocabulary side when its checked size allows.
-    return pairs.where(F.col("value").isNotNull()).join(checked_broadcast(winners), on=["column", "value"],
+    return pairs.where(F.col("value").isNotNull()).join(winners, on=["column", "value"],
                                                          how="inner").select(key, "feature")
 
 
-def bounded_names(names: DataFrame, column: str = "feature", limit: int = MAX_WIDE_COLUMNS) -> list[str]:
-    """Collect a list of distinct names, failing if there are more than ``limit``.
-
-    Only ``limit + 1`` names ever reach the driver.
-    """
-    got = [r[0] for r in names.select(column).distinct().limit(limit + 1).collect()]
-    if len(got) > limit:
-        raise ValueError(f"more than {limit} feature names; use the long form instead")
-    return sorted(got)
+def sorted_names(names: DataFrame, column: str = "feature") -> list[str]:
+    """The distinct names of a table in binary text order."""
+    return sorted(r[0] for r in names.select(column).distinct().collect())
 
 
 def dense_indicators(keyed_values: DataFrame, key: str, owners: DataFrame, column: str,
-                     name_col: str = "short_name", limit: int = MAX_WIDE_COLUMNS) -> DataFrame:
+                     name_col: str = "short_name") -> DataFrame:
     """``(key, feature, value)`` for every key and every name of one column, value 0 or 1.
 
-    The names (bounded by ``limit``) are expanded per row as an array
+    The names are expanded per row as an array
     literal, a generator inside the scan stage rather than a join.
     """
     col_owners = owners.where(F.col("column") == column)
-    names = bounded_names(col_owners.select(F.col(name_col).alias("feature")), "feature", limit)
+    names = sorted_names(col_owners.select(F.col(name_col).alias("feature")))
     owned = col_owners.where(F.col("wins") & F.col("value").isNotNull()) \
         .select(F.col("value").alias("_v"), F.col(name_col).alias("_owned"))
     rows = keyed_values.select(key, F.col(column).cast("string").alias("_v")) \
-        .join(checked_broadcast(owned), on="_v", how="left")
+        .join(owned, on="_v", how="left")
     feature = F.explode(F.array(*[F.lit(n) for n in names])).alias("feature")
     exploded = rows.select(key, "_owned", feature)
     return exploded.select(key, "feature",
@@ -153,6 +143,14 @@ def to_wide(long: DataFrame, key: str, names: Sequence[str], feature_col: str =
     return wide.select(key, *[F.coalesce(F.col(quote(n)), F.lit(0.0)).alias(n) for n in names])
 
 
+def write_wide(long: DataFrame, key: str, path: str) -> None:
+    """Write every name as a column, ``WIDE_COLUMNS`` at a time, to ``path/columns=<n>``; each table has the key."""
+    names = sorted_names(long)
+    for k in range(0, len(names), WIDE_COLUMNS):
+        group = names[k:k + WIDE_COLUMNS]
+        to_wide(long, key, group).write.mode("overwrite").parquet(f"{path}/columns={k // WIDE_COLUMNS}")
+
+
 def quote(name: str) -> str:
     """Backtick-quote a generated column name (names may hold dots or spaces)."""
     return "`" + name.replace("`", "``") + "`"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tripcast import schemas
 from tripcast.operators import folds as fold_ops
 from tripcast.operators import ranking
-from tripcast.operators.joins import checked_broadcast
 from tripcast.plans import features as feature_plans
 from tripcast.session import fresh_path
 from tripcast.sources import csv as csv_io
@@ -60,7 +59,6 @@ def baseline_ranking(spark: SparkSession, folder: str, k: int = 5, segment: str
         segment, ranking.top_k_labels(F.coalesce(shares, F.create_map().cast("map<string,double>")),
                                       F.col("_labels"), k).alias("_top"))
     # One row per segment value: broadcast (after a size check) so the common values do not skew a shuffle.
-    per_segment = checked_broadcast(per_segment)
     ranked = scoring.select("id", segment).join(per_segment, on=segment, how="inner") \
         .select("id", F.posexplode("_top").alias("_pos", "_e"))
     return ranked.select("id", (F.col("_pos") + 1).alias("rank"), F.col("_e.label").alias("country"),
@@ -76,7 +74,7 @@ def top5_with_destination_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline top five with each destination's distance and language (null for non-countries)."""
     facts = src.countries(spark, folder).select(
         F.col("country_destination").alias("country"), "distance_km", "destination_language")
-    return baseline_top5(spark, folder).join(src.broadcast_lookup(facts), on="country", how="left").select(
+    return baseline_top5(spark, folder).join(facts, on="country", how="left").select(
         "id", "rank", "country", "distance_km", "destination_language")
 
 
@@ -98,7 +96,7 @@ def top_k_classes(spark: SparkSession, folder: str, k: int = 3, segment: str = "
     labels = all_labels(train)
     seg = segment_scores(train, segment)
     probs = F.transform("_labels", lambda l: F.coalesce(F.col("scores")[l] / F.col("n"), F.lit(0.0)).cast("double"))
-    arrays = scoring_accounts(spark, folder).select("id", segment).join(checked_broadcast(seg), on=segment, how="left") \
+    arrays = scoring_accounts(spark, folder).select("id", segment).join(seg, on=segment, how="left") \
         .select("id", "scores", "n", labels.alias("_labels")).select("id", probs.alias("probability"))
     ranked = ranking.explode_ranked(arrays, ["id"], ranking.top_k_entries(F.col("probability"), k))
     return ranked.join(codes, on="code", how="inner").select("id", "rank", "code", "label", "probability")
@@ -150,8 +148,8 @@ def fold_accuracy(spark: SparkSession, folder: str, segment: str = "signup_app")
         .select("fold", segment, F.col(f"_b.{LABEL}").alias("_seg_pred"))
     fold_pred = other.groupBy("fold", LABEL).agg(F.sum("other").alias("other")).where(F.col("other") > 0) \
         .groupBy("fold").agg(best.alias("_b")).select("fold", F.col(f"_b.{LABEL}").alias("_fold_pred"))
-    scored = accounts.join(checked_broadcast(seg_pred), on=["fold", segment], how="left") \
-        .join(checked_broadcast(fold_pred), on="fold", how="left")
+    scored = accounts.join(seg_pred, on=["fold", segment], how="left") \
+        .join(fold_pred, on="fold", how="left")
     correct = (F.coalesce("_seg_pred", "_fold_pred") == F.col(LABEL)).cast("int")
     per_fold = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("accounts"),
                                          F.coalesce(F.sum(correct), F.lit(0)).cast("bigint").alias("correct"))
@@ -167,8 +165,8 @@ def multiclass_log_loss(spark: SparkSession, folder: str, segment: str = "signup
     train = src.train_users(spark, folder)
     k = train.select(F.count_distinct(LABEL)).scalar()
     seg_n = other.groupBy("fold", segment).agg(F.sum("other").alias("_n"))
-    scored = accounts.join(checked_broadcast(other), on=["fold", segment, LABEL], how="left") \
-        .join(checked_broadcast(seg_n), on=["fold", segment], how="left")
+    scored = accounts.join(other, on=["fold", segment, LABEL], how="left") \
+        .join(seg_n, on=["fold", segment], how="left")
     p = (F.coalesce("other", F.lit(0)) + F.lit(1)) / (F.coalesce("_n", F.lit(0)) + k)
     losses = scored.select("fold", (-F.log(F.greatest(p, F.lit(LOSS_FLOOR)))).alias("_loss"))
     per_fold = losses.groupBy("fold").agg(F.count(F.lit(1)).alias("accounts"), F.avg("_loss").alias("log_loss"))
@@ -197,7 +195,7 @@ def baseline_ndcg5(spark: SparkSession, folder: str, segment: str = "signup_app"
     ranked = per.select("fold", segment, "scores", labels.alias("_labels")).select("fold", segment, order.alias("_order"))
     pos = F.array_position(F.col("_order"), F.col(LABEL))
     gain = F.when((pos >= 1) & (pos <= k), F.lit(1.0) / F.log2(pos + F.lit(1))).otherwise(F.lit(0.0))
-    gains = accounts.join(checked_broadcast(ranked), on=["fold", segment], how="inner").select("fold", gain.alias("_g"))
+    gains = accounts.join(ranked, on=["fold", segment], how="inner").select("fold", gain.alias("_g"))
     per_fold = gains.groupBy("fold").agg(F.count(F.lit(1)).alias("accounts"), F.avg("_g").alias("ndcg5"))
     overall = gains.agg(F.lit(None).cast("int").alias("fold"), F.count(F.lit(1)).alias("accounts"),
                         F.avg("_g").alias("ndcg5"))

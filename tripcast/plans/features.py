@@ -8,6 +8,8 @@ size-checked list of names.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,13 +88,6 @@ def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_wide(spark: SparkSession, long: DataFrame, key: str, out: str | None, name: str) -> str:
-    names = encoding.bounded_names(long)
-    path = out or fresh_path(spark, name)
-    encoding.to_wide(long, key, names).write.mode("overwrite").parquet(path)
-    return path
-
-
 # ---- named jobs -----------------------------------------------------------
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +139,7 @@ def user_features(spark: SparkSession, folder: str, wide_out: str | None = None,
     long = user_feature_rows(user_plans.cleaned_accounts(spark, folder))
     if write_wide:
         long = materialise(spark, long, "user_features")
-        _write_wide(spark, long, "id", wide_out, "user_features_wide")
+        encoding.write_wide(long, "id", wide_out or fresh_path(spark, "user_features_wide"))
     return long
 
 
@@ -178,47 +173,17 @@ def _rows_of(keys: DataFrame, users_long: DataFrame, sess_long: DataFrame) -> Da
     return u.unionByName(s)
 
 
-def scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature rows of the scoring accounts only (test rows with an unseen id)."""
-    train, test = user_plans.load_users(spark, folder)
-    users_long, sess_long = feature_sets(spark, folder)
-    scoring_ids = test.select("id").join(train.select("id"), on="id", how="left_anti")
-    return _rows_of(scoring_ids, users_long, sess_long).select("id", "feature", "value")
-
-
-def matrices(spark: SparkSession, folder: str, out: str | None = None) -> dict:
-    """Training matrix, scoring matrix and feature list, written once and read back.
-
-    Writing them cuts the lineage (the feature plans are long) and lets
-    repeated model fits read a materialised, recoverable table.
-    """
-    train, test = user_plans.load_users(spark, folder)
-    users_long, sess_long = feature_sets(spark, folder)
-    labels = train.select("id", F.col(schemas.LABEL).alias("label"))
-    scoring_ids = test.select("id").join(train.select("id"), on="id", how="left_anti")
-    training = _rows_of(labels, users_long, sess_long).select("id", "label", "feature", "value")
-    scoring = _rows_of(scoring_ids, users_long, sess_long).select("id", "feature", "value")
-    names = feature_list(users_long, sess_long)
-    base = out or fresh_path(spark, "matrices")
-    training.write.mode("overwrite").parquet(f"{base}/training")
-    scoring.write.mode("overwrite").parquet(f"{base}/scoring")
-    names.write.mode("overwrite").parquet(f"{base}/features")
-    return {
-        "training": spark.read.parquet(f"{base}/training"),
-        "scoring": spark.read.parquet(f"{base}/scoring"),
-        "features": spark.read.parquet(f"{base}/features"),
-        "path": base,
-    }
-
-
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Long-form features and label of every training account."""
-    return matrices(spark, folder)["training"]
+    labels = src.train_users(spark, folder).select("id", F.col(schemas.LABEL).alias("label"))
+    return _rows_of(labels, *feature_sets(spark, folder)).select("id", "label", "feature", "value")
 
 
 def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-form features of every scoring account, on the training feature list."""
-    return matrices(spark, folder)["scoring"]
+    """Long-form features of every scoring account (test rows with an unseen id), named like the training matrix."""
+    train, test = user_plans.load_users(spark, folder)
+    scoring_ids = test.select("id").join(train.select("id"), on="id", how="left_anti")
+    return _rows_of(scoring_ids, *feature_sets(spark, folder)).select("id", "feature", "value")
 
 
 def label_code_table(train: DataFrame) -> DataFrame:
@@ -235,35 +200,25 @@ def label_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dense_vectors(long: DataFrame, key_cols: list[str], names: list[str], spark: SparkSession) -> DataFrame:
-    """One array per key: slot i holds the value of ``names[i]``, 0 when absent.
-
-    ``names`` is a checked, bounded list, so its index table is broadcast; the
-    per-key entry list is bounded by the same number.
-    """
-    index = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, idx int")
-    entries = long.join(F.broadcast(index), on="feature", how="inner")
-    grouped = entries.groupBy(*key_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("_m"))
+    """One array per key: slot i holds the value of ``names[i]``, 0 when absent."""
     width = len(names)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                        lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return grouped.select(*key_cols, dense.alias("features"))
 
+    def fill(slots: pd.Series, values: pd.Series) -> pd.Series:
+        rows = np.zeros((len(slots), width))
+        for row, slot, value in zip(rows, slots, values):
+            row[slot] = value
+        return pd.Series(list(rows), dtype=object)
 
-def vectors_from(spark: SparkSession, mats: dict, train: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Dense training and scoring vectors on one sorted feature list."""
-    names = encoding.bounded_names(mats["features"])
-    codes = label_code_table(train)
-    training = mats["training"]
-    # Every training account has at least its creation-year feature, so none is lost here.
-    train_vec = dense_vectors(training, ["id", "label"], names, spark) \
-        .join(codes.select("label", F.col("code").alias("label_code")), on="label", how="inner")
-    score_vec = dense_vectors(mats["scoring"], ["id"], names, spark)
-    return train_vec, score_vec, names
+    index = spark.createDataFrame(list(zip(names, range(width))), "feature string, idx int")
+    grouped = long.join(index, on="feature", how="inner").groupBy(*key_cols).agg(F.collect_list(F.struct("idx", "value")).alias("_held"))
+    return grouped.select(*key_cols, F.pandas_udf(fill, "array<double>")("_held.idx", "_held.value").alias("features"))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Dense feature array and label code per training account, features in name order."""
-    mats = matrices(spark, folder)
-    train_vec, _, _ = vectors_from(spark, mats, src.train_users(spark, folder))
-    return train_vec.select("id", "label_code", "features")
+    train = src.train_users(spark, folder)
+    sets = feature_sets(spark, folder)
+    labels = train.select("id", F.col(schemas.LABEL).alias("label"))
+    vectors = dense_vectors(_rows_of(labels, *sets), ["id", "label"], encoding.sorted_names(feature_list(*sets)), spark)
+    # Every training account has at least its creation-year feature, so none is lost here.
+    return vectors.join(label_code_table(train), on="label").select("id", F.col("code").alias("label_code"), "features")

@@ -33,16 +33,16 @@ def _rule_rows(counts: DataFrame, rules, prefix_cols) -> DataFrame:
 def _user_rule_counts(df: DataFrame, other_ids: DataFrame, codes: DataFrame | None) -> DataFrame:
     flagged = df.join(other_ids.distinct().withColumn("_shared", F.lit(True)), on="id", how="left")
     if codes is not None:
-        flagged = flagged.join(src.broadcast_lookup(codes.select(F.col("country_destination").alias("_code"))
-                                                    .distinct().withColumn("_known", F.lit(True))),
+        flagged = flagged.join(codes.select(F.col("country_destination").alias("_code"))
+                                                    .distinct().withColumn("_known", F.lit(True)),
                                flagged[schemas.LABEL] == F.col("_code"), how="left")
         label = F.col(schemas.LABEL)
         bad = ~(label.isNotNull() & (label.isin(*KNOWN_LABELS) | F.col("_known").isNotNull()))
     else:
         bad = F.lit(False)
-    created = F.to_date("date_account_created", "yyyy-MM-dd")
-    active = F.to_date(F.col("timestamp_first_active").cast("string"), "yyyyMMddHHmmss")
-    booked = F.to_date("date_first_booking", "yyyy-MM-dd")
+    created = F.try_to_date("date_account_created", "yyyy-MM-dd")
+    active = F.try_to_date(F.col("timestamp_first_active").cast("string"), "yyyyMMddHHmmss")
+    booked = F.try_to_date("date_first_booking", "yyyy-MM-dd")
     valid_age = (F.col("age") > user_plans.AGE_LOW) & (F.col("age") < user_plans.AGE_HIGH)
     rules = {
         "missing_created": F.col("date_account_created").isNull(),

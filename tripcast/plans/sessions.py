@@ -143,9 +143,7 @@ def session_features(spark: SparkSession, folder: str, wide_out: str | None = No
         path = fresh_path(spark, "session_feature_rows")
         long.write.mode("overwrite").parquet(path)
         long = spark.read.parquet(path)
-        names = encoding.bounded_names(long)
-        encoding.to_wide(long, "user_id", names).write.mode("overwrite") \
-            .parquet(wide_out or fresh_path(spark, "session_features_wide"))
+        encoding.write_wide(long, "user_id", wide_out or fresh_path(spark, "session_features_wide"))
     return long
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import schemas
-from tripcast.operators.joins import checked_broadcast
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,9 +42,3 @@ def countries(spark: SparkSession, folder: str) -> DataFrame:
 def age_gender_bkts(spark: SparkSession, folder: str) -> DataFrame:
     """Population by destination, age band and sex."""
     return read_table(spark, folder, "age_gender_bkts")
-
-
-def broadcast_lookup(df: DataFrame) -> DataFrame:
-    """A lookup table (one row per destination, or per band x destination x sex) marked for
-    broadcast after a row-count check; joins against it have only a handful of keys."""
-    return checked_broadcast(df)
