@@ -36,6 +36,8 @@ _TERM = re.compile(r"\w{3,}")
 _SPACE = re.compile(r"\s")
 # Words on each side of an entity that count as near.
 WINDOW = 10
+# Least share of the documents with both term and entity whose surroundings must differ; near-copies stay below it.
+INDEPENDENT = 0.8
 # Size of the filter that picks possible terms from the texts, in 64-bit words: 8 MB.
 FILTER_WORDS = 1 << 20
 
@@ -112,7 +114,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
     pairs = near.withColumn("sketch", sketch).select("id", "entity", "kind", "sketch", F.explode("terms").alias("term"))
     seen = pairs.groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("seen"))
     both = (pairs.groupBy("entity", "kind", "term").agg(F.count_distinct("id").alias("both"), F.count_distinct("sketch").alias("differing"))
-            .filter((F.col("differing") >= contexts) & (F.col("differing") * 2 >= F.col("both")))
+            .filter((F.col("differing") >= contexts) & (F.col("differing") >= INDEPENDENT * F.col("both")))
             .join(entities, ["entity", "kind"]).filter(F.col("with_entity") < total))
 
     def disclosure(with_term: Column) -> Column:
@@ -163,7 +165,7 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, contexts: int = 3,
+def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, contexts: int = 4,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, counts by kind, ``base_sha256``, ``spans`` and the revealing ``terms``.
 
