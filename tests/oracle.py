@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("train_users", "test_users", "web_sessions", "countries", "age_gender_bkts")
+TABLES = ("train_users", "test_users", "web_sessions", "timed_requests", "countries", "age_gender_bkts")
 
 
 def duck_rows(folder: str, sql: str):

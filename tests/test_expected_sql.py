@@ -3,11 +3,11 @@ on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from tripcast.plans import analytics, baselines, features, quality, sessions, sql, users
+from tripcast.plans import analytics, baselines, drift, features, quality, requests, sessions, sql, users
 
 from .oracle import compare
 
-MODULES = (users, sessions, features, analytics, quality, baselines)
+MODULES = (users, sessions, features, analytics, quality, baselines, drift, requests)
 JOBS = {name: getattr(m, name) for m in MODULES for name in sql.available() if hasattr(m, name)}
 # The small tables already exercise the expensive matrix jobs; the odd copy runs the rest.
 HEAVY = {"training_matrix", "scoring_matrix", "feature_vectors", "active_user_features"}

@@ -53,6 +53,11 @@ def floor_days(later, earlier) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def seconds_between(later, earlier) -> Column:
+    """Seconds from ``earlier`` to ``later``, with fraction."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1_000_000)
+
+
 def weekday(ts) -> Column:
     """Monday 0 to Sunday 6."""
     return F.weekday(_col(ts))

@@ -1,9 +1,9 @@
 """SQL stating the expected result of each deterministic job, one file per job, named after it.
 
 Each file is a single DuckDB query over views named like the input tables
-(``train_users``, ``test_users``, ``web_sessions``, ``countries``,
-``age_gender_bkts``). The tests run the Spark job and its SQL on the same
-rows and compare the results.
+(``train_users``, ``test_users``, ``web_sessions``, ``timed_requests``,
+``countries``, ``age_gender_bkts``). The tests run the Spark job and its SQL
+on the same rows and compare the results.
 """
 
 from __future__ import annotations

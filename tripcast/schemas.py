@@ -5,7 +5,8 @@ export fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (DoubleType, IntegerType, LongType,
-                               StringType, StructField, StructType)
+                               StringType, StructField, StructType,
+                               TimestampNTZType)
 
 
 def _schema(*fields):
@@ -44,6 +45,15 @@ WEB_SESSIONS = _schema(
     ("secs_elapsed", DoubleType()),
 )
 
+TIMED_REQUESTS = _schema(
+    ("request_id", LongType()),
+    ("user_id", StringType()),
+    ("requested_at", TimestampNTZType()),
+    ("received_at", TimestampNTZType()),
+    ("action", StringType()),
+    ("device_type", StringType()),
+)
+
 COUNTRIES = _schema(
     ("country_destination", StringType()),
     ("lat_destination", DoubleType()),
@@ -66,6 +76,7 @@ TABLES = {
     "train_users": TRAIN_USERS,
     "test_users": TEST_USERS,
     "web_sessions": WEB_SESSIONS,
+    "timed_requests": TIMED_REQUESTS,
     "countries": COUNTRIES,
     "age_gender_bkts": AGE_GENDER_BKTS,
 }

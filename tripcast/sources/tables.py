@@ -34,6 +34,11 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "web_sessions")
 
 
+def timed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of requests with the times at which they were made and logged."""
+    return read_table(spark, folder, "timed_requests")
+
+
 def countries(spark: SparkSession, folder: str) -> DataFrame:
     """Destination facts, one row per country code."""
     return read_table(spark, folder, "countries")
