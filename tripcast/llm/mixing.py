@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
         rows = saved(_choose(rows, seed + turn), "mix-choice")
         if turn < FILL_PASSES - 1:
             used = rows.groupBy("sid").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("used"))
-            rows = rows.join(used, "sid").withColumn("gap", F.col("part") - F.col("used")).drop("used")
+            rows = rows.join(saved(used, "mix-used"), "sid").withColumn("gap", F.col("part") - F.col("used")).drop("used")
     copies = (F.col("whole") + F.col("chosen").cast("long")).cast("long")
     return rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
                        (F.col("size") * copies).alias("taken"))
