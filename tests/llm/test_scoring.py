@@ -84,7 +84,10 @@ def test_a_term_that_gives_an_address_away(spark):
     assert clean[306] in ("met [email holder] again", "met  again") and "quillon" not in clean[0] and "[email]" in clean[0]
 
 
-def test_language_model_equals_its_formula(spark):
+@pytest.mark.parametrize("frequent, shard_tokens", [(language_model.FREQUENT, language_model.SHARD_TOKENS), (0.01, 3000)])
+def test_language_model_equals_its_formula(spark, monkeypatch, frequent, shard_tokens):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)  # at 0.01 most words are rare, as in a large table
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     texts = [*ODD, *[prose(k % 40, 50) + f" rare{k} Rare{k // 2}" for k in range(300)]]
     strength, held = 50.0, lambda k: zlib.crc32(str(k).encode()) % 10 == 0
     tokens = [(t or "").lower().split() + ["<end>"] for t in texts]
@@ -101,9 +104,8 @@ def test_language_model_equals_its_formula(spark):
         r, share = got[k], {t: (count[t] + 0.1) / whole for t in set(w)}
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held(k), len(w), sum(t in count for t in w), total)
         assert r.base_score == pytest.approx(sum(math.log10(share[t]) for t in w))
-        if all(t in count for t in w):  # unseen words share one class within pairs
-            want = sum(math.log10((pairs[v, t] + strength * share[t]) / (before[v] + strength)) for v, t in zip(["<start>", *w], w))
-            assert r.score == pytest.approx(want, abs=2e-4 * len(w))
+        want = sum(math.log10((pairs[v, t] + strength * share[t]) / (before.get(v, 0) + strength)) for v, t in zip(["<start>", *w], w))
+        assert r.score == pytest.approx(want, abs=2e-4 * len(w))
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 

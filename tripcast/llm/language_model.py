@@ -10,8 +10,10 @@ the pairs can be spread over any number of shards. One shuffle brings all pairs
 of all documents to their shards; there the training pairs are counted and put
 into a trie, which then scores every document's pairs. No part of the model has
 to fit on one machine but the frequent words: those above a fixed share of all
-tokens, of which there can be at most one over that share. All others form one
-class within pairs and are told apart by their exact frequency.
+tokens, of which there can be at most one over that share. They have short
+numbers; all others keep their full hash. Every pair that ends in a rare word
+goes to that word's shard, which thus sees each of its tokens once and knows
+its frequency.
 """
 
 from __future__ import annotations
@@ -181,12 +183,12 @@ BLOCK = "shard int, kind string, rows binary, trained binary, lengths binary, ke
 
 
 def _blocks(model, shards: int):
-    """Task code: every document's pairs and rare words, packed by shard, and what is known of it already."""
+    """Task code: every document's pairs, packed by shard, and what is known of it already."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, counts, _, context_log = model.value
+        frequent, counts, context_log = model.value
         count_log = np.log10(counts + ADDED)
-        numbers, rare, start = _Words(frequent), len(frequent), len(frequent) + 1
-        end, base = numbers.numbers[END], np.int64(len(frequent) + 2)
+        numbers, start = _Words(frequent), len(frequent)
+        end, base = numbers.numbers[END], np.int64(len(frequent) + 1)
         part, seen = TaskContext.get().partitionId() << 33, 0
         chunk: list[np.ndarray] = []
         flags: list[bool] = []
@@ -196,21 +198,24 @@ def _blocks(model, shards: int):
             lengths = np.array([len(c) for c in chunk])
             ids, row = np.concatenate(chunk), np.repeat(np.arange(len(chunk)), lengths)
             name, trained = part + seen - len(chunk) + np.arange(len(chunk)), np.array(flags)
-            known = np.maximum(ids, -1)
-            known[ids < 0] = rare
-            before = np.roll(known, 1)
+            before = np.roll(ids, 1)
             before[np.cumsum(lengths) - lengths] = start
-            about = np.stack([lengths, np.bincount(row, (ids >= 0) & (counts[known] > 0), len(chunk)),
-                              np.bincount(row, np.where(ids >= 0, count_log[known], 0), len(chunk)),
-                              np.bincount(row, context_log[before], len(chunk))])
+            # What rare words add, as themselves and as contexts, comes from their shards.
+            about = np.stack([lengths, np.bincount(row, (ids >= 0) & (counts[ids.clip(0)] > 0), len(chunk)),
+                              np.bincount(row, np.where(ids >= 0, count_log[ids.clip(0)], 0), len(chunk)),
+                              np.bincount(row, np.where(before >= 0, context_log[before.clip(0)], 0), len(chunk))])
             yield int(name[0] % shards), "text", name.tobytes(), np.array(names).tobytes(), b"", about.astype(float).tobytes()
-            few = np.flatnonzero(ids < 0)
-            for kind, keys, rows in (("pair", before * base + known, row), ("rare", -1 - ids[few], row[few])):
+            rare = (ids < 0) | (before < 0)
+            few, most = np.flatnonzero(rare), np.flatnonzero(~rare)
+            home = np.where(ids < 0, ids, before)[few]
+            for kind, keys, rows in (("pair", before[most] * base + ids[most], row[most]), ("rare", home, row[few])):
                 for shard, at in _split(keys, rows, shards):
                     held, n = np.unique(rows[at], return_counts=True)
-                    key = keys[at].astype(np.uint64)
-                    # Pairs fit into 42 bits: the upper 16 and lower 32 bits stand apart to save the rest.
-                    data = key.tobytes() if kind == "rare" else (key >> np.uint64(32)).astype(np.uint16).tobytes() + key.astype(np.uint32).tobytes()
+                    if kind == "rare":
+                        data = before[few[at]].tobytes() + ids[few[at]].tobytes()
+                    else:  # Pairs of numbers fit into 42 bits: the upper 16 and lower 32 bits stand apart to save the rest.
+                        key = keys[at].astype(np.uint64)
+                        data = (key >> np.uint64(32)).astype(np.uint16).tobytes() + key.astype(np.uint32).tobytes()
                     yield shard, kind, name[held].tobytes(), trained[held].tobytes(), n.astype(np.int32).tobytes(), data
 
         size = 0
@@ -235,11 +240,17 @@ def _joined(parts: pd.Series, kind) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
-def _sums(model, strength: float):
+def _halves(parts: pd.Series, share: int, kinds: tuple) -> list[np.ndarray]:
+    """Two arrays that stand one after the other in every part, the first in one ``share``-th of its bytes."""
+    return [np.frombuffer(b"".join(half), kind) for half, kind in
+            zip(([b[:len(b) // share] for b in parts], [b[len(b) // share:] for b in parts]), kinds)]
+
+
+def _sums(model, strength: float, whole: float):
     """Task code: one shard's part of every document's sums. Builds the shard's trie from the training pairs."""
     def score(blocks: pd.DataFrame) -> pd.DataFrame:
-        frequent, _, share, _ = model.value
-        base, out = len(frequent) + 2, []
+        frequent, counts, _ = model.value
+        out = []
         texts = blocks[blocks["kind"] == "text"]
         if len(texts):
             about = np.concatenate([np.frombuffer(b).reshape(4, -1) for b in texts["keys"]], axis=1)
@@ -251,25 +262,30 @@ def _sums(model, strength: float):
                 continue
             rows, n = _joined(own["rows"], np.int64), _joined(own["lengths"], np.int32)
             trained = np.repeat(_joined(own["trained"], bool), n)
+            row, sums = np.repeat(np.arange(len(rows)), n), {}
             if kind == "rare":
-                keys = _joined(own["keys"], np.uint64)
+                first, second = _halves(own["keys"], 2, (np.int64, np.int64))
+                names, numbers = np.unique(np.concatenate([first, second]), return_inverse=True)
+                first, second = numbers[:len(first)], numbers[len(first):]
+                count = np.where(names < 0, np.bincount(second[trained], minlength=len(names)), counts[names.clip(0)])
+                keys, base = (first * len(names) + second).astype(np.uint64), len(names)
+                ends = names[second] < 0
+                sums = {"known": np.bincount(row, ends & (count[second] > 0), len(rows)),
+                        "counts": np.bincount(row, np.where(ends, np.log10(count + ADDED)[second], 0), len(rows)),
+                        "pairs": np.bincount(row, np.where(ends, np.log10(strength / (count + strength))[second], 0), len(rows))}
             else:
-                halves = [(b[:len(b) // 3], b[len(b) // 3:]) for b in own["keys"]]
-                keys = (np.frombuffer(b"".join(h for h, _ in halves), np.uint16).astype(np.uint64) << np.uint64(32)) \
-                    | np.frombuffer(b"".join(h for _, h in halves), np.uint32)
+                high, low = _halves(own["keys"], 3, (np.uint16, np.uint32))
+                keys, base, count = (high.astype(np.uint64) << np.uint64(32)) | low, len(frequent) + 1, counts
             every, at = np.unique(keys, return_inverse=True)
-            count = np.bincount(at[trained], minlength=len(every))
-            row = np.repeat(np.arange(len(rows)), n)
-            if kind == "rare":
-                sums = {"known": np.bincount(row, count[at] > 0, len(rows)), "counts": np.bincount(row, np.log10(count + ADDED)[at], len(rows))}
-            else:
-                first, second = (every // np.uint64(base)).astype(np.int64), (every % np.uint64(base)).astype(np.int64)
-                seen = count > 0
-                with tempfile.TemporaryFile() as file:
-                    trie = PairTrie(first[seen], second[seen], np.log10(1 + count[seen] / (strength * share[second[seen]])), base, file)
-                    value = trie.find(first, second)
-                    del trie
-                sums = {"pairs": np.bincount(row, value[at], len(rows))}
+            together = np.bincount(at[trained], minlength=len(every))
+            first, second = (every // np.uint64(base)).astype(np.int64), (every % np.uint64(base)).astype(np.int64)
+            seen = together > 0
+            with tempfile.TemporaryFile() as file:
+                share = (count[second[seen]] + ADDED) / whole
+                trie = PairTrie(first[seen], second[seen], np.log10(1 + together[seen] / (strength * share)), base, file)
+                value = trie.find(first, second)
+                del trie
+            sums["pairs"] = sums.get("pairs", 0) + np.bincount(row, value[at], len(rows))
             out.append(pd.DataFrame({"row": rows, **sums}))
         return pd.concat(out).reindex(columns=["row", "id", "tokens", "known", "counts", "pairs"]).groupby("row", as_index=False).sum(min_count=1) \
             .astype({"id": "Int64"})
@@ -298,17 +314,13 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, strength: f
     frequent, n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     if END not in frequent:
         frequent, n = np.append(frequent, END), np.append(n, 0)
-    # After the frequent words: all others as one class, then the start of a text, which follows no word.
-    rare_types, rare_tokens = distinct - int((n > 0).sum()), total - int(n.sum())
-    n = np.concatenate([n, [rare_tokens, n[frequent == END][0]]])
+    n = np.append(n, n[frequent == END])  # the start of a text, which follows no word
     whole = total + ADDED * (distinct + 1)
-    share = (n + ADDED) / whole
-    share[-2] = (rare_tokens + ADDED * (rare_types + 1)) / whole
-    model = docs.sparkSession.sparkContext.broadcast((frequent, n, share, np.log10(strength / (n + strength))))
+    model = docs.sparkSession.sparkContext.broadcast((frequent, n, np.log10(strength / (n + strength))))
 
     shards = int(total // SHARD_TOKENS + 1)
     sums = texts.mapInPandas(_blocks(model, shards), BLOCK).groupBy("shard") \
-        .applyInPandas(_sums(model, strength), "row long, id long, tokens double, known double, counts double, pairs double") \
+        .applyInPandas(_sums(model, strength, whole), "row long, id long, tokens double, known double, counts double, pairs double") \
         .groupBy("row").agg(F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("tokens", "known", "counts", "pairs")])
     base = F.col("counts") - F.col("tokens") * float(np.log10(whole))
     name = F.when(F.col("id") != -2 ** 63, F.col("id"))
