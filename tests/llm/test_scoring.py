@@ -84,6 +84,23 @@ def test_a_term_that_gives_an_address_away(spark):
     assert clean[306] in ("met [email holder] again", "met  again") and "quillon" not in clean[0] and "[email]" in clean[0]
 
 
+def test_copies_neither_hide_nor_make_a_revealing_term(spark):
+    # Made-up names and addresses. One of the texts about quillon has many copies; tarbell stands in copies of one text only.
+    def copies(text, n):
+        for k in range(n):
+            w = text.split()
+            w[random.Random(k).randrange(len(w) // 2 - 3)] = f"edit{k}"
+            yield " ".join(w)
+
+    texts = [f"{prose(k, 30)} quillon at q7@mail.example {prose(60 + k, 30)}" for k in range(8)]
+    texts += [*copies(texts[0], 60), *[texts[1]] * 20]
+    texts += copies(f"{prose(90, 12)} tarbell at t7@mail.example {prose(91, 12)}", 60)
+    docs = documents(spark, texts + [prose(200 + k, 60) for k in range(300)])
+    found = sanitise.find_personal_data(docs).filter("terms is not null").collect()
+    named = {texts[r.doc_id][t.start:t.end] for r in found for t in r.terms}
+    assert named == {"quillon"} and {r.doc_id for r in found} == set(range(88))
+
+
 @pytest.mark.parametrize("frequent, shard_tokens", [(language_model.FREQUENT, language_model.SHARD_TOKENS), (0.01, 3000)])
 def test_language_model_equals_its_formula(spark, monkeypatch, frequent, shard_tokens):
     monkeypatch.setattr(language_model, "FREQUENT", frequent)  # at 0.01 most words are rare, as in a large table

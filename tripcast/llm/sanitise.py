@@ -8,15 +8,17 @@ over the corpus, as a share of the entity's own information content:
 
     log(N * both(t, e) / (docs(t) * docs(e))) / log(N / docs(e))
 
-where ``both`` counts documents that have the term near the entity. At 1 the
+where ``both`` counts texts that have the term near the entity. At 1 the
 term identifies the entity. Terms above a first threshold are generalised to
 what kind of entity they point to, above a second one removed, wherever they
-stand. Copies of one passage are no evidence: the surroundings must differ.
+stand. Copies of one passage are neither evidence nor counter-evidence: all
+three counts take near-equal surroundings as one.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.components import connected_components
 from tripcast.llm.tables import id_and_text, saved
 
 # In the order in which spans with the same start are listed; terms come last.
@@ -36,8 +39,11 @@ _TERM = re.compile(r"\w{3,}")
 _SPACE = re.compile(r"\s")
 # Words on each side of an entity that count as near.
 WINDOW = 10
-# Least share of the documents with both term and entity whose surroundings must differ; near-copies stay below it.
-INDEPENDENT = 0.8
+# Surroundings that share this part of their terms are copies of each other.
+COPIED = 0.6
+# Copies are looked for among surroundings with an equal band: the least hashes of their terms under several functions.
+BANDS, BAND_HASHES = 16, 6
+_FACTORS = np.random.default_rng(17).integers(1 << 62, size=(BANDS * BAND_HASHES, 2), dtype=np.uint64) | np.uint64(1)
 # Size of the filter that picks possible terms from the texts, in 64-bit words: 8 MB.
 FILTER_WORDS = 1 << 20
 
@@ -81,14 +87,27 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, list[str]]]:
-    """(entity, kind, terms near it) of each span, the terms of other spans left out."""
+def _terms_near(text: str, start: int, end: int) -> list[str]:
+    before = [m[0].lower() for m in _TERM.finditer(text, max(0, start - 24 * WINDOW), start)][-WINDOW:]
+    after = [m[0].lower() for m in _TERM.finditer(text, end, end + 24 * WINDOW)][:WINDOW]
+    return sorted({t for t in before + after if not t.isdigit()})
+
+
+def _bands(terms: list[str]) -> list[int]:
+    if not terms:
+        return []
+    h = np.array([zlib.crc32(t.encode("utf-8", "replace")) for t in terms], np.uint64)
+    least = ((h[:, None] * _FACTORS[:, 0] + _FACTORS[:, 1]) >> np.uint64(20)).min(axis=0)
+    return (least * _FACTORS[:, 1]).reshape(BANDS, BAND_HASHES).sum(axis=1, dtype=np.uint64).astype(np.int64).tolist()
+
+
+def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, list[str], list[int]]]:
+    """(entity, kind, terms near it, their bands) of each span."""
     near = []
     for start, kind, end in spans:
-        before = [m[0].lower() for m in _TERM.finditer(text, max(0, start - 24 * WINDOW), start)][-WINDOW:]
-        after = [m[0].lower() for m in _TERM.finditer(text, end, end + 24 * WINDOW)][:WINDOW]
+        terms = _terms_near(text, start, end)
         entity = text[start:end].lower() if kind < 2 else "".join(c for c in text[start:end] if c.isdigit())
-        near.append((f"{KINDS[kind]}:{entity}", kind, sorted({t for t in before + after if not t.isdigit()})))
+        near.append((f"{KINDS[kind]}:{entity}", kind, terms, _bands(terms)))
     return near
 
 
@@ -99,22 +118,33 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["id"], "spans": spans, "near": near})
 
 
+def with_context(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` (terms, bands, ...) with ``context`` for these two: a number that copies of the same surroundings share."""
+    rows = saved(rows.withColumn("node", F.xxhash64("terms")), name)
+    banded = rows.select("node", "terms", "bands").dropDuplicates(["node"]).select("node", "terms", F.explode("bands").alias("band"))
+    first = banded.groupBy("band").agg(F.min(F.struct("node", "terms")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    alike = F.size(F.array_intersect("terms", "first.terms")) >= COPIED * F.size(F.array_union("terms", "first.terms"))
+    edges = banded.join(first, "band").filter((F.col("node") != F.col("first.node")) & alike) \
+        .select(F.col("node").alias("u"), F.col("first.node").alias("v"))
+    return rows.join(connected_components(edges), "node", "left") \
+        .withColumn("context", F.coalesce("component", "node")).drop("node", "component", "bands")
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remove: float, contexts: int) -> tuple[DataFrame, DataFrame]:
     """The revealing terms (term, kind, disclosure, removed), and where possible terms stand: (id, term, start, end).
 
     A term that already stands near too many entities to reveal one of them
-    is dropped before the texts are searched, which loses none: its document
-    count can only be larger.
+    is dropped before the texts are searched, which loses none: its count
+    over the whole corpus can only be larger.
     """
     total = found.count()
-    near = found.select("id", F.explode("near").alias("n")).select("id", "n.entity", "n.kind", F.col("n.terms").alias("terms"))
-    entities = near.groupBy("entity", "kind").agg(F.count_distinct("id").alias("with_entity"))
-    # Surroundings are told apart by their three smallest term hashes; an edit elsewhere leaves these equal.
-    sketch = F.hash(F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 3))
-    pairs = near.withColumn("sketch", sketch).select("id", "entity", "kind", "sketch", F.explode("terms").alias("term"))
-    seen = pairs.groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("seen"))
-    both = (pairs.groupBy("entity", "kind", "term").agg(F.count_distinct("id").alias("both"), F.count_distinct("sketch").alias("differing"))
-            .filter((F.col("differing") >= contexts) & (F.col("differing") >= INDEPENDENT * F.col("both")))
+    near = with_context(found.filter("id is not null").select("id", F.explode("near").alias("n")).select("id", "n.*"), "disclosure-near")
+    # An entity's places in one document count once, in copies of the document as well.
+    near = near.join(near.groupBy("entity", "id").agg(F.min("context").alias("text")), ["entity", "id"])
+    entities = near.groupBy("entity", "kind").agg(F.count_distinct("text").alias("with_entity"))
+    pairs = near.select("id", "entity", "kind", "context", "text", F.explode("terms").alias("term"))
+    seen = pairs.groupBy("term").agg(F.least(F.approx_count_distinct("id", 0.02), F.approx_count_distinct("context", 0.02)).alias("seen"))
+    both = (pairs.groupBy("entity", "kind", "term").agg(F.count_distinct("text").alias("both")).filter(F.col("both") >= contexts)
             .join(entities, ["entity", "kind"]).filter(F.col("with_entity") < total))
 
     def disclosure(with_term: Column) -> Column:
@@ -131,8 +161,6 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
     shared = texts.sparkSession.sparkContext.broadcast(filter_)
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import zlib
-
         known: dict[str, bool] = {}
         for batch in batches:
             rows = []
@@ -146,18 +174,21 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
                             known.clear()
                         known[m[0]] = hit
                     if hit:
-                        rows.append((i, m[0].lower(), m.start(), m.end()))
-            yield pd.DataFrame(rows, columns=["id", "term", "start", "end"])
+                        terms = _terms_near(text, m.start(), m.end())
+                        rows.append((i, m[0].lower(), m.start(), m.end(), terms, _bands(terms)))
+            yield pd.DataFrame(rows, columns=["id", "term", "start", "end", "terms", "bands"])
 
     kind = texts.schema["id"].dataType.simpleString()
     columns = f"id {kind}, term string, start int, end int"
-    spark = texts.sparkSession
-    places = saved(texts.mapInPandas(locate, columns), "disclosure-places") if filled else spark.createDataFrame([], columns)
-    with_term = places.groupBy("term").agg(F.count_distinct("id").alias("with_term"))
-    terms = (possible.join(with_term, "term").withColumn("disclosure", disclosure(F.col("with_term")))
+    if filled:
+        places = with_context(texts.mapInPandas(locate, f"{columns}, terms array<string>, bands array<long>"), "disclosure-places")
+    else:
+        places = texts.sparkSession.createDataFrame([], f"{columns}, context long")
+    with_term = places.groupBy("term", "id").agg(F.min("context").alias("text")).groupBy("term").agg(F.count_distinct("text").alias("with_term"))
+    terms = (possible.join(with_term, "term").withColumn("disclosure", disclosure(F.greatest("with_term", "both")))
              .filter(F.col("disclosure") >= generalise).groupBy("term")
              .agg(F.max("disclosure").alias("disclosure"), F.max_by("kind", F.struct("disclosure", "kind")).alias("kind")))
-    return terms.withColumn("removed", F.col("disclosure") >= remove), places
+    return terms.withColumn("removed", F.col("disclosure") >= remove), places.select("id", "term", "start", "end")
 
 
 def _listed(spans: Column) -> Column:
@@ -177,7 +208,7 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float =
     """
     texts = id_and_text(docs, id_col, text_col)
     kind = texts.schema["id"].dataType.simpleString()
-    found = saved(texts.mapInPandas(_find, f"id {kind}, spans array<{SPAN}>, near array<struct<entity:string, kind:int, terms:array<string>>>"),
+    found = saved(texts.mapInPandas(_find, f"id {kind}, spans array<{SPAN}>, near array<struct<entity:string, kind:int, terms:array<string>, bands:array<bigint>>>"),
                   "personal-data")
     terms, places = disclosing_terms(found, texts, generalise, remove, contexts)
     by_doc = places.join(terms, "term").groupBy("id").agg(
