@@ -126,6 +126,14 @@ def test_language_model_equals_its_formula(spark, monkeypatch, frequent, shard_t
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_no_shard_gets_all_of_a_common_pair(spark):
+    texts = spark.createDataFrame([(k, "so it " * 40 + prose(k, 40), k % 10 > 0) for k in range(300)], "id long, text string, trained boolean")
+    model, total, _ = language_model._trained(texts, 500.0)
+    blocks = texts.mapInPandas(language_model._blocks(model, 8), language_model.BLOCK).filter("kind <> 'text'").toPandas()
+    sent = blocks["lengths"].map(lambda b: np.frombuffer(b, np.int32).sum()).groupby(blocks["shard"]).sum()
+    assert len(sent) == 8 and sent.max() < 0.1 * total
+
+
 def test_monotone_list_round_trip(tmp_path):
     draw = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 1), (1000, 1200), (1000, 1 << 40), (3000, 50)):

@@ -13,12 +13,15 @@ to fit on one machine but the frequent words: those above a fixed share of all
 tokens, of which there can be at most one over that share. They have short
 numbers; all others keep their full hash. Every pair that ends in a rare word
 goes to that word's shard, which thus sees each of its tokens once and knows
-its frequency.
+its frequency. Pairs that make up a large share of all tokens would fill one
+shard; a sample shows which they are, they are counted along with the words,
+and their share of a text's score is known before the shuffle.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -33,6 +36,8 @@ from tripcast.llm.tables import crc_remainder, id_and_text, saved
 
 # Least share of all tokens that makes a word frequent; at most 2**20 words reach it.
 FREQUENT = 2.0 ** -20
+# Share of the tokens of a sample of so many texts that makes a word or a pair too common for one shard.
+COMMON, SAMPLED_TEXTS = 2.0 ** -12, 4000
 # Tokens that one shard holds on average, and tokens read before their blocks are sent off.
 SHARD_TOKENS, CHUNK_TOKENS = 3_000_000, 500_000
 # Added to every count, so that unseen words keep some probability.
@@ -46,7 +51,9 @@ def _hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 1
 
 
-END = _hash(b" end")  # no word holds a space
+# No word holds a space.
+_START, _END = b" start", b" end"
+END = _hash(_END)
 
 
 def words(text: str) -> list[bytes]:
@@ -139,21 +146,57 @@ class PairTrie:
         return out
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: dict[bytes, int] = {}
+def _pairs(text: str) -> Iterator[tuple[bytes, bytes]]:
+    w = words(text)
+    return zip([_START, *w], [*w, _END])
 
-    def result():
-        return pd.DataFrame({"word": [_hash(w) for w in counts], "n": list(counts.values())}, dtype=np.int64)
 
+def _count_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs, words (without a first) and all tokens (with neither) that a task sees more than once."""
+    counts: Counter = Counter()
     for batch in batches:
         for text in batch["text"]:
-            for w in words(text):
-                counts[w] = counts.get(w, 0) + 1
-            counts[b" end"] = counts.get(b" end", 0) + 1
-            if len(counts) > 2 * _KNOWN_WORDS:
-                yield result()
-                counts.clear()
-    yield result()
+            counts.update(_pairs(text))
+    single: Counter = Counter()
+    for (_, second), n in counts.items():
+        single[None, second] += n
+    rows = [(*pair, n) for c in (counts, single) for pair, n in c.items() if n > 1]
+    yield pd.DataFrame([*rows, (None, None, sum(counts.values()))], columns=["first", "second", "n"])
+
+
+def common_parts(texts: DataFrame) -> tuple[list[bytes], list[tuple[bytes, bytes]]]:
+    """Words and pairs with a large share of the tokens; at most 1 / ``COMMON`` of each."""
+    share = min(1.0, SAMPLED_TEXTS / max(texts.count(), 1))
+    counts = texts.select("text").sample(share, seed=5).mapInPandas(_count_sample, "first binary, second binary, n long") \
+        .groupBy("first", "second").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(int(2 / COMMON) + 1).collect()
+    least = COMMON * max((r["n"] for r in counts if r["second"] is None), default=0)
+    common = [r for r in counts if r["second"] is not None and r["n"] >= least]
+    return [bytes(r["second"]) for r in common if r["first"] is None], \
+        [(bytes(r["first"]), bytes(r["second"])) for r in common if r["first"] is not None]
+
+
+def _count_words(common: list[tuple[bytes, bytes]]):
+    """Task code: how often each word and each of the common pairs (by their place in the list) occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[bytes, int] = {}
+        places, pairs = {pair: k for k, pair in enumerate(common)}, Counter()
+
+        def result():
+            return pd.DataFrame({"word": [_hash(w) for w in counts], "n": list(counts.values())}, dtype=np.int64).assign(pair=False)
+
+        for batch in batches:
+            for text in batch["text"]:
+                for w in words(text):
+                    counts[w] = counts.get(w, 0) + 1
+                counts[_END] = counts.get(_END, 0) + 1
+                pairs.update(filter(places.__contains__, _pairs(text)))
+                if len(counts) > 2 * _KNOWN_WORDS:
+                    yield result()
+                    counts.clear()
+        yield result()
+        yield pd.DataFrame({"word": [places[p] for p in pairs], "n": list(pairs.values())}, dtype=np.int64).assign(pair=True)
+
+    return count
 
 
 class _Words(dict):
@@ -185,7 +228,7 @@ BLOCK = "shard int, kind string, rows binary, trained binary, lengths binary, ke
 def _blocks(model, shards: int):
     """Task code: every document's pairs, packed by shard, and what is known of it already."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, counts, context_log = model.value
+        frequent, counts, context_log, common, common_log = model.value
         count_log = np.log10(counts + ADDED)
         numbers, start = _Words(frequent), len(frequent)
         end, base = numbers.numbers[END], np.int64(len(frequent) + 1)
@@ -200,15 +243,18 @@ def _blocks(model, shards: int):
             name, trained = part + seen - len(chunk) + np.arange(len(chunk)), np.array(flags)
             before = np.roll(ids, 1)
             before[np.cumsum(lengths) - lengths] = start
+            rare = (ids < 0) | (before < 0)
+            pairs = np.where(rare, -1, before * base + ids)
+            place = np.searchsorted(common, pairs).clip(max=len(common) - 1)
+            settled = common[place] == pairs
             # What rare words add, as themselves and as contexts, comes from their shards.
             about = np.stack([lengths, np.bincount(row, (ids >= 0) & (counts[ids.clip(0)] > 0), len(chunk)),
                               np.bincount(row, np.where(ids >= 0, count_log[ids.clip(0)], 0), len(chunk)),
-                              np.bincount(row, np.where(before >= 0, context_log[before.clip(0)], 0), len(chunk))])
+                              np.bincount(row, np.where(before >= 0, context_log[before.clip(0)], 0) + np.where(settled, common_log[place], 0), len(chunk))])
             yield int(name[0] % shards), "text", name.tobytes(), np.array(names).tobytes(), b"", about.astype(float).tobytes()
-            rare = (ids < 0) | (before < 0)
-            few, most = np.flatnonzero(rare), np.flatnonzero(~rare)
+            few, most = np.flatnonzero(rare), np.flatnonzero(~rare & ~settled)
             home = np.where(ids < 0, ids, before)[few]
-            for kind, keys, rows in (("pair", before[most] * base + ids[most], row[most]), ("rare", home, row[few])):
+            for kind, keys, rows in (("pair", pairs[most], row[most]), ("rare", home, row[few])):
                 for shard, at in _split(keys, rows, shards):
                     held, n = np.unique(rows[at], return_counts=True)
                     if kind == "rare":
@@ -249,7 +295,7 @@ def _halves(parts: pd.Series, share: int, kinds: tuple) -> list[np.ndarray]:
 def _sums(model, strength: float, whole: float):
     """Task code: one shard's part of every document's sums. Builds the shard's trie from the training pairs."""
     def score(blocks: pd.DataFrame) -> pd.DataFrame:
-        frequent, counts, _ = model.value
+        frequent, counts, *_ = model.value
         out = []
         texts = blocks[blocks["kind"] == "text"]
         if len(texts):
@@ -293,6 +339,33 @@ def _sums(model, strength: float, whole: float):
     return score
 
 
+def _trained(texts: DataFrame, strength: float):
+    """The part of the model that every task gets, all tokens of training, and these with what is added to every count."""
+    common_words, common = common_parts(texts)
+    counts = saved(texts.filter("trained").select("text").mapInPandas(_count_words(common), "word long, n long, pair boolean")
+                   .groupBy("word", "pair").agg(F.sum("n").alias("n")), "word-counts")
+    single = counts.filter("not pair")
+    total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    always = sorted({END, *map(_hash, common_words), *(_hash(w) for pair in common for w in pair if w != _START)})
+    known = single.filter((F.col("n") >= total * FREQUENT) | F.col("word").isin(always)).orderBy(F.desc("n"), "word").toPandas()
+    frequent, n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    untrained = np.setdiff1d(np.array(always, np.int64), frequent)
+    frequent, n = np.append(frequent, untrained), np.append(n, np.zeros(len(untrained), np.int64))
+    n = np.append(n, n[frequent == END])  # the start of a text, which follows no word
+    whole = total + ADDED * (distinct + 1)
+
+    numbers = {h: k for k, h in enumerate(frequent.tolist())} | {_hash(_START): len(frequent)}
+    together = dict(counts.filter("pair").select("word", "n").collect())
+    keys, values = [-2], [0.0]  # no pair has this key
+    for k, (first, second) in enumerate(common):
+        second = numbers[_hash(second)]
+        keys.append(numbers[_hash(first)] * (len(frequent) + 1) + second)
+        values.append(np.log10(1 + together.get(k, 0) / (strength * (n[second] + ADDED) / whole)))
+    order = np.argsort(keys)
+    model = frequent, n, np.log10(strength / (n + strength)), np.array(keys, np.int64)[order], np.array(values)[order]
+    return texts.sparkSession.sparkContext.broadcast(model), total, whole
+
+
 def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, strength: float = 500.0, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: how likely its text is under a model of the other folds.
@@ -307,17 +380,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, strength: f
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("trained", F.coalesce(crc_remainder("id", folds) != held_out, F.lit(False))) \
         .withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2 ** 63)))
-    counts = saved(texts.filter("trained").select("text").mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                   "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.filter((F.col("n") >= total * FREQUENT) | (F.col("word") == END)).orderBy(F.desc("n"), "word").toPandas()
-    frequent, n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    if END not in frequent:
-        frequent, n = np.append(frequent, END), np.append(n, 0)
-    n = np.append(n, n[frequent == END])  # the start of a text, which follows no word
-    whole = total + ADDED * (distinct + 1)
-    model = docs.sparkSession.sparkContext.broadcast((frequent, n, np.log10(strength / (n + strength))))
-
+    model, total, whole = _trained(texts, strength)
     shards = int(total // SHARD_TOKENS + 1)
     sums = texts.mapInPandas(_blocks(model, shards), BLOCK).groupBy("shard") \
         .applyInPandas(_sums(model, strength, whole), "row long, id long, tokens double, known double, counts double, pairs double") \
