@@ -292,6 +292,19 @@ def _halves(parts: pd.Series, share: int, kinds: tuple) -> list[np.ndarray]:
             zip(([b[:len(b) // share] for b in parts], [b[len(b) // share:] for b in parts]), kinds)]
 
 
+# What a shard knows of a text. Shards return these packed, for so many neighbouring texts together.
+_SUMS, _TOGETHER = np.dtype([("row", "i8"), ("id", "i8"), ("tokens", "f8"), ("known", "f8"), ("counts", "f8"), ("pairs", "f8")]), 256
+_NO_ID = -2 ** 63
+
+
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    return parts.groupby("row", as_index=False).agg({c: "max" if c == "id" else "sum" for c in _SUMS.names[1:]})
+
+
+def _unpacked(packed: pd.DataFrame) -> pd.DataFrame:
+    return _added(pd.DataFrame(np.frombuffer(b"".join(packed["sums"]), _SUMS)))
+
+
 def _sums(model, strength: float, whole: float):
     """Task code: one shard's part of every document's sums. Builds the shard's trie from the training pairs."""
     def score(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -332,9 +345,10 @@ def _sums(model, strength: float, whole: float):
                 value = trie.find(first, second)
                 del trie
             sums["pairs"] = sums.get("pairs", 0) + np.bincount(row, value[at], len(rows))
-            out.append(pd.DataFrame({"row": rows, **sums}))
-        return pd.concat(out).reindex(columns=["row", "id", "tokens", "known", "counts", "pairs"]).groupby("row", as_index=False).sum(min_count=1) \
-            .astype({"id": "Int64"})
+            out.append(pd.DataFrame({"row": rows, "id": _NO_ID, **sums}))
+        sums = _added(pd.concat(out).reindex(columns=list(_SUMS.names)).fillna(0)).to_records(index=False).astype(_SUMS)
+        texts, first = np.unique(sums["row"] // _TOGETHER, return_index=True)
+        return pd.DataFrame({"texts": texts, "sums": [part.tobytes() for part in np.split(sums, first[1:])]})
 
     return score
 
@@ -379,14 +393,14 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, strength: f
     the pairs that follow a word.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("trained", F.coalesce(crc_remainder("id", folds) != held_out, F.lit(False))) \
-        .withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2 ** 63)))
+        .withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(_NO_ID)))
     model, total, whole = _trained(texts, strength)
     shards = int(total // SHARD_TOKENS + 1)
     sums = texts.mapInPandas(_blocks(model, shards), BLOCK).groupBy("shard") \
-        .applyInPandas(_sums(model, strength, whole), "row long, id long, tokens double, known double, counts double, pairs double") \
-        .groupBy("row").agg(F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("tokens", "known", "counts", "pairs")])
+        .applyInPandas(_sums(model, strength, whole), "texts long, sums binary").groupBy("texts") \
+        .applyInPandas(_unpacked, "row long, id long, tokens double, known double, counts double, pairs double")
     base = F.col("counts") - F.col("tokens") * float(np.log10(whole))
-    name = F.when(F.col("id") != -2 ** 63, F.col("id"))
+    name = F.when(F.col("id") != _NO_ID, F.col("id"))
     return sums.withColumn("id", name).select(
         F.col("id").alias(id_col), (crc_remainder("id", folds) == held_out).alias("held_out"), F.col("tokens").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
