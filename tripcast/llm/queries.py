@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import decontaminate, language_model, mixing, near_duplicates, neighbours, quality, sanitise, sharding, toxicity, url_filter
+from tripcast.llm import (bitplane_clusters, decontaminate, language_model, mixing, near_duplicates, neighbours, quality, ranked_search, sanitise, sharding,
+                          toxicity, url_filter, warc)
 from tripcast.llm.tables import read
 
 URL_RULES = [
@@ -71,3 +72,19 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document."""
     return language_model.score_texts(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawled page as it stands in web archives written from the table: its payload's size and digest, and the page it repeats."""
+    return warc.read_archives(warc.write_archives(read(spark, folder, "pages"))) \
+        .select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri", "intact")
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return ranked_search.best_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, after ten rounds of eight centroids."""
+    return bitplane_clusters.cluster_vectors(read(spark, folder, "embeddings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +38,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def crc_remainder(col: str, modulus: int) -> Column:
     """crc32 of the value written as text, modulo ``modulus``: a stable split into folds."""
     return F.crc32(F.col(col).cast("string")) % modulus
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema such as ``id long, payload binary``."""
+    types = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    return pa.schema([(name, types[kind]) for name, kind in (column.split() for column in ddl.split(", "))])
