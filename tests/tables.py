@@ -34,3 +34,11 @@ def write_tables(spark, folder, train=(), test=(), sessions=(), countries=(), bk
     for name, (schema, rows) in parts.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def linked(source, folder, leave_out=()):
+    """A new folder with links to the tables of ``source``, so that single ones can be replaced."""
+    os.makedirs(folder)
+    for name in set(os.listdir(source)) - set(leave_out):
+        os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    return folder

@@ -173,17 +173,29 @@ def _rows_of(keys: DataFrame, users_long: DataFrame, sess_long: DataFrame) -> Da
     return u.unionByName(s)
 
 
+def _labelled(train: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
+    return _rows_of(train.select("id", F.col(schemas.LABEL).alias("label")), *sets).select("id", "label", "feature", "value")
+
+
+def _to_score(train: DataFrame, test: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
+    return _rows_of(test.select("id").join(train.select("id"), on="id", how="left_anti"), *sets).select("id", "feature", "value")
+
+
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Long-form features and label of every training account."""
-    labels = src.train_users(spark, folder).select("id", F.col(schemas.LABEL).alias("label"))
-    return _rows_of(labels, *feature_sets(spark, folder)).select("id", "label", "feature", "value")
+    return _labelled(src.train_users(spark, folder), feature_sets(spark, folder))
 
 
 def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Long-form features of every scoring account (test rows with an unseen id), named like the training matrix."""
+    return _to_score(*user_plans.load_users(spark, folder), feature_sets(spark, folder))
+
+
+def both_matrices(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the scoring matrix from one computation of the feature sets."""
     train, test = user_plans.load_users(spark, folder)
-    scoring_ids = test.select("id").join(train.select("id"), on="id", how="left_anti")
-    return _rows_of(scoring_ids, *feature_sets(spark, folder)).select("id", "feature", "value")
+    sets = feature_sets(spark, folder)
+    return _labelled(train, sets), _to_score(train, test, sets)
 
 
 def label_code_table(train: DataFrame) -> DataFrame:
