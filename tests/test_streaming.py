@@ -1,12 +1,15 @@
 """Incremental jobs: restarts, replayed batches and late rows."""
 
+import random
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.plans import sessions as session_plans
-from tripcast.sources.keyed import VersionedTable, upsert_keep_existing
+from tripcast.sources.keyed import BatchLog, FoldRule, VersionedTable, upsert_keep_existing
 from tripcast.streaming import sessions as stream_sessions
-from tripcast.streaming import signups
+from tripcast.streaming import signups, visits
 
 # Made-up session rows; repeated rows and null fields on purpose.
 ROWS = [
@@ -38,7 +41,6 @@ def test_counts_survive_restart(spark, tmp_folder):
 
 
 def test_replayed_batch_counts_once(spark, tmp_folder):
-    from tripcast.sources.keyed import BatchLog
     log = BatchLog(spark, f"{tmp_folder}/log")
     batch = spark.createDataFrame(ROWS, schemas.WEB_SESSIONS)
     log.write(session_plans.session_counts(batch), 0)
@@ -83,7 +85,6 @@ def test_upsert_is_idempotent(spark, tmp_folder):
 
 
 def test_compaction_keeps_totals_and_ignores_replays(spark, tmp_folder):
-    from tripcast.sources.keyed import BatchLog
     out = f"{tmp_folder}/log"
     log = BatchLog(spark, out)
     batch = spark.createDataFrame(ROWS, schemas.WEB_SESSIONS)
@@ -96,3 +97,71 @@ def test_compaction_keeps_totals_and_ignores_replays(spark, tmp_folder):
     log.write(session_plans.session_counts(batch), 2)
     total = stream_sessions.action_counts(spark, out).agg(F.sum("rows")).first()[0]
     assert total == 3 * 3 * len(ROWS)
+
+
+def test_log_is_folded_as_the_stream_runs(spark, tmp_folder):
+    landing, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for k in range(9):
+        land(spark, landing, ROWS)
+        if k in (4, 8):  # two runs, the second from where the first stopped
+            stream_sessions.run_action_counts(spark, landing, out, ckpt, max_files_per_trigger=1, fold=FoldRule(batches=3, growth=1e9))
+    schedule = sorted(tuple(r) for r in stream_sessions.fold_schedule(spark, out).select("batch", "waiting_batches", "folded").collect())
+    assert schedule == [(b, b % 3 + 1, b % 3 == 2) for b in range(9)]
+    total = stream_sessions.action_counts(spark, out).agg(F.sum("rows")).first()[0]
+    assert total == 9 * 3 * len(ROWS)
+    again = BatchLog(spark, out).fold_if_due(5, FoldRule(batches=3, growth=1e9), ["user_id", "column", "value"], ["rows"])
+    assert again["folded"] and again["waiting_batches"] == 3
+
+
+def test_emptied_bucket_stays_empty(spark, tmp_folder):
+    from tripcast.sources.keyed import BucketedTable
+    table, schema = BucketedTable(spark, f"{tmp_folder}/t", "id", 4), "id string, n int"
+    rows = spark.createDataFrame([("a", 1)], schema)
+    table.replace(rows, rows, 0, schema)
+    table.replace(rows.limit(0), rows, 1, schema)
+    assert table.read(schema=schema).count() == 0
+
+
+def expected_visits(rows):
+    """Visits of made-up requests, worked out one account after the other."""
+    on_time = {r[0]: r for r in rows if r[1] and r[2] and r[3] - r[2] <= timedelta(hours=48)}
+    found = []
+    for user in {r[1] for r in on_time.values()}:
+        run = []
+        for at, action in sorted(((r[2], r[4]) for r in on_time.values() if r[1] == user), key=lambda x: x[0]) + [(datetime.max, None)]:
+            if run and at - run[-1][0] > timedelta(minutes=30):
+                found.append((user, run[0][0], run[-1][0], len(run), len({a for _, a in run if a is not None})))
+                run = []
+            run.append((at, action))
+    return sorted(found)
+
+
+def test_visits_do_not_depend_on_batches(spark, tmp_folder):
+    draw, start = random.Random(3), datetime(2014, 3, 29, 22)
+    rows = []
+    for k in range(500):  # made-up requests: late, too late, exactly half an hour apart, without account or time
+        at = start + timedelta(minutes=10 * draw.randint(0, 1500))
+        late = timedelta(seconds=draw.choice([0, 2, 2, 3600, 86400, 172800, 172801, 400000]))
+        rows.append((k, draw.choice(["a", "b", "c", None]), at if k % 50 else None, at + late, draw.choice(["x", "y", None]), "Mac"))
+    rows = sorted(rows + draw.sample(rows, 60), key=lambda r: (r[3], r[0]))
+    want = expected_visits(rows)
+    late = {r[0] for r in rows if r[1] and r[2] and r[3] - r[2] > timedelta(hours=48)}
+    for name, cuts in (("one", [0, 560]), ("many", [0, 3, 130, 131, 400, 560])):
+        table = visits.VisitTable(spark, f"{tmp_folder}/{name}")
+        for b, (i, j) in enumerate(zip(cuts, cuts[1:])):
+            batch = spark.createDataFrame(rows[i:j], schemas.TIMED_REQUESTS)
+            table.apply(batch, b)
+            if b == 2:
+                table.apply(batch, b)  # repeated after a stop
+        assert sorted(map(tuple, table.current().collect())) == want
+        assert sorted(r.request_id for r in table.too_late().collect()) == sorted(late)
+    assert table.open.read().count() < len(want) / 2
+
+
+def test_visit_stream_restarts(spark, tmp_folder):
+    at = datetime(2014, 5, 1, 12)
+    row = lambda k, minutes, late=0: (k, "a", at + timedelta(minutes=minutes), at + timedelta(minutes=minutes + late), "x", None)
+    for part in ([row(1, 0), row(2, 50)], [row(3, 25, 60), row(3, 25, 60)]):  # the late one joins the two visits
+        spark.createDataFrame(part, schemas.TIMED_REQUESTS).write.mode("append").parquet(f"{tmp_folder}/in")
+        visits.run_visits(spark, f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt")
+    assert [tuple(r) for r in visits.VisitTable(spark, f"{tmp_folder}/out").current().collect()] == [("a", at, at + timedelta(minutes=50), 3, 1)]

@@ -33,9 +33,11 @@ def run_daily_signups(spark: SparkSession, landing: str, out: str, checkpoint: s
     table = VersionedTable(spark, out)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
         old = table.read_before(batch_id + 1)
         new = updates if old is None else old.join(updates.select("day"), on="day", how="left_anti").unionByName(updates)
         table.commit_as(new.select("day", "accounts"), batch_id + 1)
+        updates.unpersist()
 
     query = (daily_signups(reader.parquet(landing)).writeStream.outputMode("update")
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
