@@ -10,7 +10,7 @@ from .oracle import compare
 MODULES = (users, sessions, features, analytics, quality, baselines, drift, requests)
 JOBS = {name: getattr(m, name) for m in MODULES for name in sql.available() if hasattr(m, name)}
 # The small tables already exercise the expensive matrix jobs; the odd copy runs the rest.
-HEAVY = {"training_matrix", "scoring_matrix", "feature_vectors", "active_user_features"}
+HEAVY = {"training_matrix", "scoring_matrix", "later_accounts_matrix", "feature_vectors", "active_user_features"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

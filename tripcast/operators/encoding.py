@@ -89,8 +89,9 @@ def dense_indicators(keyed_values: DataFrame, key: str, owners: DataFrame, colum
                      name_col: str = "short_name") -> DataFrame:
     """``(key, feature, value)`` for every key and every name of one column, value 0 or 1.
 
-    The names are expanded per row as an array
-    literal, a generator inside the scan stage rather than a join.
+    The names are expanded per row inside the scan stage rather than by a join.
+    They reach the plan as one text, which stays small work for the planner
+    however many there are; names hold no line breaks.
     """
     col_owners = owners.where(F.col("column") == column)
     names = sorted_names(col_owners.select(F.col(name_col).alias("feature")))
@@ -98,7 +99,7 @@ def dense_indicators(keyed_values: DataFrame, key: str, owners: DataFrame, colum
         .select(F.col("value").alias("_v"), F.col(name_col).alias("_owned"))
     rows = keyed_values.select(key, F.col(column).cast("string").alias("_v")) \
         .join(owned, on="_v", how="left")
-    feature = F.explode(F.array(*[F.lit(n) for n in names])).alias("feature")
+    feature = F.explode(F.split(F.lit("\n".join(names)), "\n")).alias("feature")
     exploded = rows.select(key, "_owned", feature)
     return exploded.select(key, "feature",
                            F.coalesce((F.col("feature") == F.col("_owned")).cast("int"), F.lit(0)).alias("value"))
@@ -144,11 +145,24 @@ def to_wide(long: DataFrame, key: str, names: Sequence[str], feature_col: str =
 
 
 def write_wide(long: DataFrame, key: str, path: str) -> None:
-    """Write every name as a column, ``WIDE_COLUMNS`` at a time, to ``path/columns=<n>``; each table has the key."""
+    """Write every name as a column, ``WIDE_COLUMNS`` at a time, to ``path/columns=<n>``; each table has the key.
+
+    ``long`` is read once and dealt by column group; each table is then built
+    from the rows of its own group, and of the list of keys, as it has a row for
+    every key.
+    """
     names = sorted_names(long)
-    for k in range(0, len(names), WIDE_COLUMNS):
-        group = names[k:k + WIDE_COLUMNS]
-        to_wide(long, key, group).write.mode("overwrite").parquet(f"{path}/columns={k // WIDE_COLUMNS}")
+    groups = [names[k:k + WIDE_COLUMNS] for k in range(0, len(names), WIDE_COLUMNS)]
+    if len(groups) > 1:
+        place = long.sparkSession.createDataFrame([(n, k) for k, g in enumerate(groups) for n in g], "feature string, columns int")
+        long.join(place, "feature").select(key, "feature", "value", "columns").write.partitionBy("columns").parquet(f"{path}-rows")
+        long.sparkSession.read.parquet(f"{path}-rows").select(key).distinct().write.parquet(f"{path}-keys")
+    for k, group in enumerate(groups):
+        part = long
+        if len(groups) > 1:
+            keys = long.sparkSession.read.parquet(f"{path}-keys")
+            part = long.sparkSession.read.parquet(f"{path}-rows/columns={k}").unionByName(keys, allowMissingColumns=True)
+        to_wide(part, key, group).write.mode("overwrite").parquet(f"{path}/columns={k}")
 
 
 def quote(name: str) -> str:

@@ -8,8 +8,10 @@ size-checked list of names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ CALENDAR_FEATURES = (
     "year_first_active",
 )
 DEVICE_COLUMNS = ("primary_device", "secondary_device")
+# Values of dense vectors that a task fills at once.
+DENSE_CELLS = 4_000_000
 
 
 def category_pairs(accounts: DataFrame) -> DataFrame:
@@ -40,21 +44,23 @@ def user_vocabulary(accounts: DataFrame) -> DataFrame:
     return encoding.vocabulary(category_pairs(accounts))
 
 
-def user_feature_rows(accounts: DataFrame, variant: bool = False,
-                      vocabulary_of: DataFrame | None = None) -> DataFrame:
+def winning_names(accounts: DataFrame) -> DataFrame:
+    """(column, value, short_name, wins): which attribute value of these accounts owns each indicator name."""
+    return encoding.name_owners(user_vocabulary(accounts)).where("wins").select("column", "value", "short_name", "wins")
+
+
+def user_feature_rows(accounts: DataFrame, variant: bool = False, owners: DataFrame | None = None) -> DataFrame:
     """Long-form user features of cleaned accounts.
 
     Indicators named by owner of each short name, age, nine calendar parts and
     a floored day gap. The variant form (accounts with sessions) uses the day
     of month of first activity and the gap from creation to first activity.
-    Name owners come from the vocabulary of ``vocabulary_of`` (default: the
-    accounts themselves), so a subset of accounts can be encoded with the
-    names of the whole population.
+    ``owners`` are the ``winning_names`` of other accounts, such as those that
+    a model learnt from; by default the names are those of the accounts
+    themselves.
     """
-    pairs = category_pairs(accounts)
-    vocab_pairs = pairs if vocabulary_of is None else category_pairs(vocabulary_of)
-    owners = encoding.name_owners(encoding.vocabulary(vocab_pairs))
-    indicators = encoding.indicator_rows(pairs, owners, "id").withColumn("value", F.lit(1.0))
+    owners = winning_names(accounts) if owners is None else owners
+    indicators = encoding.indicator_rows(category_pairs(accounts), owners, "id").withColumn("value", F.lit(1.0))
 
     created, active = F.col("date_account_created"), F.col("timestamp_first_active")
     numeric = accounts.select(
@@ -149,15 +155,15 @@ def active_user_features(spark: SparkSession, folder: str) -> DataFrame:
     sessions = src.web_sessions(spark, folder)
     seen = sessions.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
     active = acc.join(seen, on="id", how="left_semi")
-    users_long = user_feature_rows(active, variant=True, vocabulary_of=acc)
+    users_long = user_feature_rows(active, variant=True, owners=winning_names(acc))
     sess_long = session_plans.session_feature_rows(sessions).withColumnRenamed("user_id", "id") \
         .join(active.select("id"), on="id", how="left_semi")
     return users_long.unionByName(sess_long)
 
 
-def feature_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def feature_sets(spark: SparkSession, folder: str, owners: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """User features of every account and session features of every session user, each written once."""
-    users_long = user_feature_rows(user_plans.cleaned_accounts(spark, folder))
+    users_long = user_feature_rows(user_plans.cleaned_accounts(spark, folder), owners=owners)
     sess_long = session_plans.session_feature_rows(src.web_sessions(spark, folder)).withColumnRenamed("user_id", "id")
     return materialise(spark, users_long, "user_feature_rows"), materialise(spark, sess_long, "session_feature_rows")
 
@@ -181,14 +187,54 @@ def _to_score(train: DataFrame, test: DataFrame, sets: tuple[DataFrame, DataFram
     return _rows_of(test.select("id").join(train.select("id"), on="id", how="left_anti"), *sets).select("id", "feature", "value")
 
 
-def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def training_matrix(spark: SparkSession, folder: str, owners: DataFrame | None = None) -> DataFrame:
     """Long-form features and label of every training account."""
-    return _labelled(src.train_users(spark, folder), feature_sets(spark, folder))
+    return _labelled(src.train_users(spark, folder), feature_sets(spark, folder, owners))
+
+
+def scoring_matrix(spark: SparkSession, folder: str, owners: DataFrame | None = None) -> DataFrame:
+    """Long-form features of every scoring account (test rows with an unseen id), named like the training matrix.
+
+    With the saved ``owners`` of a model, a name means what it meant when the model learnt it.
+    """
+    return _to_score(*user_plans.load_users(spark, folder), feature_sets(spark, folder, owners))
+
+
+def save_encoder(spark: SparkSession, folder: str, path: str) -> None:
+    """Save what training accounts alone tell: ``owners`` of the indicator names, and the ``features`` that any of them has."""
+    trained = src.train_users(spark, folder).select("id").distinct()
+    accounts = user_plans.cleaned_accounts(spark, folder).join(trained, "id", "left_semi")
+    winning_names(accounts).write.parquet(f"{path}/owners")
+    users_long = user_feature_rows(accounts, owners=spark.read.parquet(f"{path}/owners"))
+    sess_long = session_plans.session_feature_rows(_requests_of(spark, folder, trained))
+    users_long.select("feature", "value").unionByName(sess_long.select("feature", "value")).where("value <> 0") \
+        .select("feature").distinct().write.parquet(f"{path}/features")
 
 
-def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-form features of every scoring account (test rows with an unseen id), named like the training matrix."""
-    return _to_score(*user_plans.load_users(spark, folder), feature_sets(spark, folder))
+def _requests_of(spark: SparkSession, folder: str, accounts: DataFrame) -> DataFrame:
+    return src.web_sessions(spark, folder).join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+
+
+def encode_later(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Model rows of the accounts that are not in training, from the encoder saved at ``path``.
+
+    Values that no training account had give no feature, so new accounts
+    change neither the names nor each other's rows.
+    """
+    train, test = user_plans.load_users(spark, folder)
+    later = test.select("id").distinct().join(train.select("id"), "id", "left_anti")
+    accounts = user_plans.cleaned_accounts(spark, folder).join(later, "id", "left_semi")
+    users_long = user_feature_rows(accounts, owners=spark.read.parquet(f"{path}/owners"))
+    sess_long = session_plans.session_feature_rows(_requests_of(spark, folder, later)).withColumnRenamed("user_id", "id")
+    return users_long.unionByName(sess_long.select("id", "feature", "value")).where("value <> 0") \
+        .join(spark.read.parquet(f"{path}/features"), "feature", "left_semi").select("id", "feature", "value")
+
+
+def later_accounts_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows of the accounts to be scored, encoded by what was saved from the training accounts."""
+    path = fresh_path(spark, "encoder")
+    save_encoder(spark, folder, path)
+    return encode_later(spark, folder, path)
 
 
 def both_matrices(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -211,26 +257,33 @@ def label_codes(spark: SparkSession, folder: str) -> DataFrame:
     return label_code_table(src.train_users(spark, folder))
 
 
-def dense_vectors(long: DataFrame, key_cols: list[str], names: list[str], spark: SparkSession) -> DataFrame:
-    """One array per key: slot i holds the value of ``names[i]``, 0 when absent."""
+def dense_vectors(long: DataFrame, id_col: str, code_col: str, names: list[str]) -> DataFrame:
+    """(id, label_code, features): slot i of the array holds the value of ``names[i]``, 0 when absent.
+
+    Rows travel as lists of places and values and are filled in last, so many
+    at a time that their arrays stay within ``DENSE_CELLS``.
+    """
     width = len(names)
 
-    def fill(slots: pd.Series, values: pd.Series) -> pd.Series:
-        rows = np.zeros((len(slots), width))
-        for row, slot, value in zip(rows, slots, values):
-            row[slot] = value
-        return pd.Series(list(rows), dtype=object)
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, DENSE_CELLS // max(1, width))
+        for batch in (b.slice(k, step) for b in batches for k in range(0, b.num_rows, step)):
+            held, values = batch.column("held"), np.zeros((batch.num_rows, width))
+            place, value = (x.to_numpy(zero_copy_only=False) for x in held.flatten().flatten())
+            values[np.repeat(np.arange(batch.num_rows), np.diff(held.offsets.to_numpy())), place] = value
+            arrays = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * width, values.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label_code"), arrays], ["id", "label_code", "features"])
 
-    index = spark.createDataFrame(list(zip(names, range(width))), "feature string, idx int")
-    grouped = long.join(index, on="feature", how="inner").groupBy(*key_cols).agg(F.collect_list(F.struct("idx", "value")).alias("_held"))
-    return grouped.select(*key_cols, F.pandas_udf(fill, "array<double>")("_held.idx", "_held.value").alias("features"))
+    index = long.sparkSession.createDataFrame(list(zip(names, range(width))), "feature string, place int")
+    entry = F.struct("place", F.col("value").cast("double").alias("value"))
+    return long.join(index, "feature").groupBy(F.col(id_col).alias("id"), F.col(code_col).cast("int").alias("label_code")) \
+        .agg(F.collect_list(entry).alias("held")).mapInArrow(fill, f"id {long.schema[id_col].dataType.simpleString()}, label_code int, features array<double>")
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Dense feature array and label code per training account, features in name order."""
     train = src.train_users(spark, folder)
     sets = feature_sets(spark, folder)
-    labels = train.select("id", F.col(schemas.LABEL).alias("label"))
-    vectors = dense_vectors(_rows_of(labels, *sets), ["id", "label"], encoding.sorted_names(feature_list(*sets)), spark)
+    labels = train.select("id", F.col(schemas.LABEL).alias("label")).join(F.broadcast(label_code_table(train).select("label", "code")), "label").drop("label")
     # Every training account has at least its creation-year feature, so none is lost here.
-    return vectors.join(label_code_table(train), on="label").select("id", F.col("code").alias("label_code"), "features")
+    return dense_vectors(_rows_of(labels, *sets), "id", "code", encoding.sorted_names(feature_list(*sets)))

@@ -75,19 +75,26 @@ def first_week_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Features and label of every account as known one week after its creation.
 
     Accounts that booked before then are left out, and so is every request
-    made or logged later.
+    made or logged later. The crawler's requests meet its account as hourly
+    sums.
     """
     rows = user_plans.account_rows(spark, folder)
     cutoff = user_plans.created_filled(rows) + F.lit(FIRST_WEEK)
     accounts = rows.select("id", F.col(schemas.LABEL).alias("label"), cutoff.alias("cutoff"),
                            dates.parse_date(F.col("date_first_booking"), "date_first_booking").alias("booked")) \
         .where(F.col("booked").isNull() | (F.col("booked") >= F.col("cutoff"))).drop("booked")
-    log = src.timed_requests(spark, folder).where(F.col("requested_at").isNotNull()).withColumnRenamed("user_id", "id")
-    week = log.join(accounts, "id").where((F.col("requested_at") < F.col("cutoff")) & (F.col("received_at") < F.col("cutoff"))) \
-        .dropDuplicates(["request_id"])
     name = text.full_name(F.lit("action"), text.slug(F.coalesce("action", F.lit(schemas.NOT_PROVIDED))))
-    daily = week.groupBy("id", "cutoff", name.alias("feature"), F.to_date("requested_at").alias("day")) \
-        .agg(F.count("*").alias("n"), F.max("requested_at").alias("last"))
+    known = F.greatest("requested_at", "received_at")
+    hour_of = lambda at: F.datediff(F.to_date(at), F.lit("2000-01-01").cast("date")) * 24 + F.hour(at)
+    log = src.timed_requests(spark, folder).where(F.col("user_id").isNotNull() & F.col("requested_at").isNotNull()).dropDuplicates(["request_id"]) \
+        .select(F.col("user_id").alias("id"), name.alias("feature"), F.to_date("requested_at").alias("day"), hour_of(known).alias("hour"),
+                F.col("requested_at").alias("at"), known.alias("known"))
+    sums = [F.count("*").alias("n"), F.max("at").alias("last")]
+    ends = accounts.select("id", "cutoff", hour_of(F.col("cutoff")).alias("end"))
+    # Whole hours before the cutoff meet the accounts as sums; single requests only in the cutoff's own hour.
+    whole = log.groupBy("id", "feature", "day", "hour").agg(*sums).join(ends, "id").where("hour < end").select("id", "cutoff", "feature", "day", "n", "last")
+    part = log.join(ends.withColumnRenamed("end", "hour"), ["id", "hour"]).where("known < cutoff").groupBy("id", "cutoff", "feature", "day").agg(*sums)
+    daily = whole.unionByName(part)
     actions = daily.groupBy("id", "feature").agg(F.sum("n").cast("double").alias("value"))
     totals = daily.groupBy("id", "cutoff").agg(F.sum("n").alias("requests"), F.count_distinct("day").alias("active_days"), F.max("last").alias("last")) \
         .withColumn("hours_since_last", dates.seconds_between("cutoff", "last") / 3600)
