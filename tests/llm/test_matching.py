@@ -90,3 +90,14 @@ def test_neighbours_equal_a_full_scan(spark):
     assert got[50] == want[50] and got[300] == want[300]
     assert nearest_neighbours(table.limit(0)).count() == 0
     assert nearest_neighbours(table.filter("vec_id in (0, 10, 2)")).select("vec_id").collect() == [(10,)]
+
+
+def test_every_vector_length_is_searched(spark):
+    draw = np.random.default_rng(8)
+    rows = [(k, draw.normal(size=(3, 16, 1)[k % 3]).tolist()) for k in range(60)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10, k=2, recall=1.0).collect()
+    held = dict(rows)
+    for q in range(0, 60, 10):
+        near = sorted((-np.dot(held[q], v) / np.linalg.norm(held[q]) / np.linalg.norm(v), k) for k, v in rows if k != q and len(v) == len(held[q]))[:2]
+        mine = sorted((r["rank"], r.score) for r in got if r.query_id == q)
+        assert np.allclose([s for _, s in mine], [-s for s, _ in near])

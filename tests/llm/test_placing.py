@@ -48,7 +48,7 @@ def test_shards_are_even_and_move_little():
 def test_every_row_gets_one_shard(spark):
     docs = documents(spark, ODD).withColumnRenamed("id", "shard")
     placed = sharding.assign_shards(docs.unionByName(docs), ["a", "b", "c"], size=101)
-    assert placed.count() == 2 * len(ODD) and set(placed.columns) == set(docs.columns) - {"_slot"}
+    assert placed.count() == 2 * len(ODD) and set(placed.columns) == set(docs.columns)
     assert placed.select("doc_id", "shard").distinct().count() == len(ODD)
     assert sharding.assign_shards(docs.limit(0), ["a"], size=11).count() == 0
 
@@ -84,6 +84,12 @@ def test_mix_meets_its_targets(spark):
     assert sorted(mixing.mix_sources(docs).collect()) == sorted(rows)
 
 
+def test_mix_takes_a_document_that_brings_it_nearer(spark):
+    rows = mixing.mix_sources(documents(spark, [prose(1, 100), prose(2, 100)], ["a", "b"]), weights=(2, 5)).collect()
+    assert [(round(r.target), r.taken, r.copies) for r in sorted(rows)] == [(57, 100, 1), (143, 100, 1)]
+    assert mixing.mix_sources(documents(spark, ["a b"])).columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [r.taken for r in mixing.mix_sources(documents(spark, [None, "", " "])).collect()] == [0, 0, 0]

@@ -79,7 +79,10 @@ def _choose(rows: DataFrame, seed: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, copies and taken (size times copies).
+    """One row per document: doc_id, size, source_size, target, taken (size times copies) and copies.
+
+    Documents are added while they fit what their source still lacks. At the
+    end one more is, if that brings the source nearer to its target.
 
     Sizes count words; null and empty texts have none, take part and are taken
     with zero words. The budget is the size of all documents. Rows of a
@@ -87,20 +90,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     empty table gives an empty result. The same seed gives the same mix.
     """
     sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                              F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-                  "mix-sizes")
+                              F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                  .withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs),
                     "mix-targets").withColumnRenamed("source", "t_source")
     rows = (sized.join(targets, F.col("source").eqNullSafe(F.col("t_source")))
             .withColumn("whole", F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
             .withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
-            .select("doc_id", "sid", "size", "source_size", "target", "whole", F.col("part").alias("gap"), "part",
+            .select("doc_id", "row", "sid", "size", "source_size", "target", "whole", F.col("part").alias("gap"), "part",
                     F.lit(False).alias("chosen")))
     for turn in range(FILL_PASSES):
         rows = saved(_choose(rows, seed + turn), "mix-choice")
-        if turn < FILL_PASSES - 1:
-            used = rows.groupBy("sid").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("used"))
-            rows = rows.join(saved(used, "mix-used"), "sid").withColumn("gap", F.col("part") - F.col("used")).drop("used")
+        used = rows.groupBy("sid").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("used"))
+        rows = rows.join(saved(used, "mix-used"), "sid").withColumn("gap", F.col("part") - F.col("used")).drop("used")
+    off = F.abs(F.col("gap") - F.col("size"))
+    last = rows.filter(~F.col("chosen") & (F.col("size") > 0) & (off < F.col("gap"))) \
+        .groupBy("sid").agg(F.min(F.struct(off, F.xxhash64(F.lit(seed), F.col("doc_id")), "row"))["row"].alias("last"))
+    rows = rows.join(saved(last, "mix-last"), "sid", "left").withColumn("chosen", F.col("chosen") | F.coalesce(F.col("row") == F.col("last"), F.lit(False)))
     copies = (F.col("whole") + F.col("chosen").cast("long")).cast("long")
-    return rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
-                       (F.col("size") * copies).alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))

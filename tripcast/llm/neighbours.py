@@ -16,6 +16,7 @@ takes depends on how much structure the vectors have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -134,29 +135,34 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, recall:
     """(query_id, rank, id, score): the ``k`` nearest others of each vector whose id is divisible by ``every``.
 
     ``score`` is the cosine in double precision, equal scores are ranked by
-    smaller id. Null and zero vectors, vectors with null or non-finite
-    components and vectors of another length than most take no part. Of equal
-    vectors only the k + 1 smallest ids can be among the k nearest, so only
-    those are searched, and equal queries are searched once. A table with fewer
-    others gives fewer rows, an empty one none.
+    smaller id. Null and zero vectors and those with null or non-finite
+    components take no part. Vectors are compared with those of their own
+    length, each length in a search of its own. Of equal vectors only the k + 1
+    smallest ids can be among the k nearest, so only those are searched, and
+    equal queries are searched once. A table with fewer others gives fewer
+    rows, an empty one none.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("embedding")) \
         .filter(F.col("id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    size = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return valid.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
-    valid = valid.filter(F.size("embedding") == size[0])
+    asked = valid.filter(F.col("id") % every == 0).select(F.size("embedding").alias("size")).distinct()
+    sizes = sorted(r["size"] for r in asked.collect())
+    if not sizes:
+        return valid.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score")).filter(F.lit(False))
+    found = [_of_one_length(valid.filter(F.size("embedding") == size), size, every, k, recall, curves, min(axes, size), bits, sample) for size in sizes]
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
+
+
+def _of_one_length(valid: DataFrame, size: int, every: int, k: int, recall: float, curves: int, axes: int, bits: int, sample: int) -> DataFrame:
+    """(query_id, rank, id, score) among vectors of ``size`` components, some of which ask."""
     equal = Window.partitionBy("embedding")
     kept = saved(valid.withColumn("nth", F.row_number().over(equal.orderBy("id"))).filter(F.col("nth") <= k + 1)
                  .withColumn("rep", F.min("id").over(equal)), "vectors")
     asked = saved(valid.filter(F.col("id") % every == 0).join(kept.filter("nth = 1").select("embedding", "rep"), "embedding")
                   .select(F.col("id").alias("query_id"), "rep"), "vector-queries")
     wanted = asked.select(F.col("rep").alias("id")).distinct()
-    if asked.isEmpty():
-        return asked.select("query_id", F.lit(1).alias("rank"), F.col("rep").alias(id_col), F.lit(0.0).alias("score"))
 
-    places = _ranked(kept.select("id", "embedding").mapInPandas(_keys(curves, axes, bits, size[0]), "curve int, key long, id long"))
+    places = _ranked(kept.select("id", "embedding").mapInPandas(_keys(curves, axes, bits, size), "curve int, key long, id long"))
     window = _window(kept, wanted, places, k + 1, recall, sample)
     block = lambda at: F.floor(at / BLOCK)
     standing = places.select("curve", block(F.col("at")).alias("block"), "id", F.lit(False).alias("asks"))
@@ -175,4 +181,4 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, recall:
     merged = asked.join(_merge(found, k + 1).drop("rank").withColumnRenamed("query", "rep"), "rep").filter("id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
+        .select("query_id", "rank", "id", "score")

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.tables import unused
+
 TABLE_SIZE = 65_537  # prime
 
 
@@ -51,7 +53,8 @@ def assign_shards(df: DataFrame, shards: Sequence[str], key: str = "doc_id", sha
     has ``size`` rows, so the large side is never shuffled.
     """
     spark = df.sparkSession
+    place = unused("_slot", df)
     table = spark.createDataFrame(list(enumerate(shards[k] for k in fill_table(shards, size))),
-                                  f"_slot int, `{shard_col}` string")
+                                  f"{place} int, `{shard_col}` string")
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(size)).cast("int")
-    return df.drop(shard_col).withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+    return df.drop(shard_col).withColumn(place, slot).join(F.broadcast(table), place).drop(place)

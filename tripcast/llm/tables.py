@@ -24,6 +24,25 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def unused(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until no column of the tables is called so."""
+    taken = {c.lower() for t in tables for c in t.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and that column's name.
+
+    Decisions made per key hold for single rows, also where ids are null or
+    repeated. The numbers follow the rows' places in the table's files, so
+    ``docs`` must be read from files, or be small.
+    """
+    key = unused("_row", docs)
+    return docs.withColumn(key, F.monotonically_increasing_id()), key
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared work folder and read back.
 
