@@ -1,12 +1,14 @@
 """Near-duplicates, components, benchmark leaks and neighbours against brute force."""
 
 import itertools
+import math
 import random
 
 import numpy as np
 
+from tripcast.llm import decontaminate
 from tripcast.llm.components import connected_components
-from tripcast.llm.decontaminate import find_leaks
+from tripcast.llm.decontaminate import find_leaks, question_and_answer, words
 from tripcast.llm.near_duplicates import near_duplicates
 from tripcast.llm.neighbours import hilbert_keys, nearest_neighbours
 from tests.llm.rows import ODD, SCHEMA, documents, prose
@@ -58,6 +60,39 @@ def test_leaks_are_found_in_long_texts_and_nothing_else(spark):
     assert find_leaks(docs.limit(0), bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_equal_plain_ranking_however_items_and_texts_are_cut(spark, monkeypatch):
+    items = [f"{prose(k, 14)}. {prose(50 + k, 8)} zork{k % 9}." for k in range(40)]
+    texts = [" ".join(prose(900 + 40 * d + k, 25) + " " + items[(7 * d + k) % 40] for k in range(d)) for d in range(12)]
+    bench, docs = spark.createDataFrame([*enumerate(items)], "item_id long, text string"), documents(spark, texts)
+
+    held = [words(t) for t in items]
+    mean, span = np.mean([len(w) for w in held]), max(map(len, held))
+
+    def weight(word, item):
+        df, tf = sum(word in w for w in held), item.count(word)
+        return math.log(1 + (40 - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(item) / mean))
+
+    def runs(tokens):
+        return {tuple(tokens[k:k + 3]) for k in range(len(tokens) - 2)}
+
+    want = {}
+    for d, text in enumerate(texts):
+        tokens = words(text)
+        for at in range(0, len(tokens), span):
+            passage = tokens[at:at + 2 * span]
+            for i, item in enumerate(held):
+                score = sum(weight(w, item) for w in set(item) & set(passage)) / sum(weight(w, item) for w in set(item))
+                parts = [runs(p) for p in question_and_answer(items[i])]
+                if score >= 0.6 and all(len(p & runs(passage)) >= 0.5 * len(p) for p in parts):
+                    want[d, i] = max(score, want.get((d, i), 0))
+    assert len(want) > 60
+    for index_bytes, cells in ((decontaminate.INDEX_BYTES, decontaminate.CELLS), (2000, 30)):
+        monkeypatch.setattr(decontaminate, "INDEX_BYTES", index_bytes)
+        monkeypatch.setattr(decontaminate, "CELLS", cells)
+        got = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, bench).collect()}
+        assert got.keys() == want.keys() and np.allclose([got[k] for k in want], list(want.values()))
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)

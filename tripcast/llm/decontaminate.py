@@ -17,13 +17,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.tables import id_and_text
+from tripcast.llm.tables import id_and_text, saved
 
 _PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SENTENCE_END = re.compile(r"[.!?\n]\s+(?=\S)")
@@ -31,6 +32,8 @@ K1, B = 1.2, 0.75
 BLOCK = 4
 # Text of the test items indexed at once, in bytes; a larger set is searched in several passes.
 INDEX_BYTES = 32 << 20
+# Bounds (one per stretch of text and block of items) held at once while a text is searched.
+CELLS = 1 << 20
 
 
 def words(text: str) -> list[bytes]:
@@ -55,18 +58,28 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return question, answer
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs to know of all test items: their number, mean length, and in how many each word stands."""
+
+    items: int
+    mean: float
+    frequency: dict[bytes, int]
+
+
 class ItemIndex:
-    """BM25 postings of the test items; scores are shares of the item's score for its own text."""
+    """BM25 postings of test items; scores are shares of the item's score for its own text.
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
+    ``about`` describes the whole benchmark, also where ``items`` are only a part of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], threshold: float, about: Statistics):
         texts = [(i, words(t), t) for i, t in items]
         texts = [x for x in texts if x[1]]
         self.threshold = threshold
         self.ids = [i for i, _, _ in texts]
         self.parts = [tuple(_grams(p) for p in question_and_answer(t)) for _, _, t in texts]
         self.span = max((len(w) for _, w, _ in texts), default=1)
-        n, mean = len(texts), np.mean([len(w) for _, w, _ in texts]) if texts else 1.0
-        frequency = Counter(t for _, w, _ in texts for t in set(w))
+        n, mean, frequency = about
         postings: dict[bytes, list[tuple[int, float]]] = {}
         for k, (_, w, _) in enumerate(texts):
             share = {t: math.log(1 + (n - frequency[t] + 0.5) / (frequency[t] + 0.5))
@@ -84,7 +97,7 @@ class ItemIndex:
         self.block_at = np.cumsum([0] + [len(b) for b, _ in blocks])
         self.block_ids = np.concatenate([b for b, _ in blocks]) if blocks else np.zeros(0, int)
         self.block_most = np.concatenate([m for _, m in blocks]) if blocks else np.zeros(0)
-        self.n_blocks = n // BLOCK + 1
+        self.n_blocks = len(texts) // BLOCK + 1
 
     def search(self, text: str) -> list[tuple[int, float]]:
         """(position of the item, score) of every item that some passage holds."""
@@ -95,20 +108,30 @@ class ItemIndex:
             return []
         pairs = np.unique((at // self.span) * len(self.terms) + ids[at])  # each term once per stretch
         stretch, term = np.divmod(pairs, len(self.terms))
-        # Largest possible score of each block for each stretch; a passage is a stretch and the next.
+        best: dict[int, float] = {}
+        # Some stretches at a time, so that memory does not grow with the text; the last one of each turn opens the next.
+        turn = max(1, CELLS // self.n_blocks)
+        for first in range(0, int(stretch[-1]) + 1, turn):
+            a, b = np.searchsorted(stretch, (first, first + turn + 1))
+            if a < b:
+                self._search_stretches(tokens, first, turn, stretch[a:b] - first, term[a:b], best)
+        return sorted(best.items())
+
+    def _search_stretches(self, tokens: list[bytes], first: int, turn: int, stretch: np.ndarray, term: np.ndarray, best: dict[int, float]) -> None:
+        """Adds to ``best`` what the ``turn`` passages from stretch ``first`` on hold; a passage is a stretch and the next."""
+        # Largest possible score of each block for each stretch.
         n = self.block_at[term + 1] - self.block_at[term]
         entry = np.arange(n.sum()) + np.repeat(self.block_at[term] - np.cumsum(n) + n, n)
-        last = stretch[-1] + 2
+        last = min(turn, int(stretch[-1]) + 1) + 1
         bound = np.bincount(np.repeat(stretch, n) * self.n_blocks + self.block_ids[entry], self.block_most[entry],
                             last * self.n_blocks).reshape(last, self.n_blocks)
         open_ = bound[:-1] + bound[1:] >= self.threshold
-        best: dict[int, float] = {}
         for k in np.flatnonzero(open_.any(axis=1)):
             held = np.unique(term[np.searchsorted(stretch, k):np.searchsorted(stretch, k + 2)])
+            at = (first + k) * self.span
             for item, score in self._above(held, open_[k]):
-                if score > best.get(item, 0.0) and self._verified(item, tokens[k * self.span:(k + 2) * self.span]):
+                if score > best.get(item, 0.0) and self._verified(item, tokens[at:at + 2 * self.span]):
                     best[item] = score
-        return sorted(best.items())
 
     def _above(self, terms: np.ndarray, open_: np.ndarray) -> list[tuple[int, float]]:
         items = np.concatenate([self.postings[t][0] for t in terms])
@@ -128,6 +151,17 @@ class ItemIndex:
         return True
 
 
+def _held_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per item and different word, and one without a word that holds the item's length."""
+    for batch in batches:
+        rows = []
+        for part, text in zip(batch["part"], batch["text"]):
+            held = words(text)
+            if held:
+                rows += [(part, None, len(held)), *((part, w, 1) for w in set(held))]
+        yield pd.DataFrame(rows, columns=["part", "word", "n"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item_id, score) for every document and every test item that a passage of it holds.
@@ -135,16 +169,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, id
     Null and empty texts hold nothing, items without words are in nothing.
     Repeated documents are reported once each; of repeated items each id is. The
     index in memory is bounded: a benchmark beyond ``INDEX_BYTES`` of text is
-    split by item, and every part searches all documents.
+    split by item, and every part searches all documents. Word frequencies are
+    those of the whole benchmark, so the split changes no score.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(item_text_col, F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // INDEX_BYTES + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)))
+    held = saved(items.select("part", "text").mapInPandas(_held_words, "part long, word binary, n long"), "benchmark-words")
+    count, mean = held.filter("word is null").agg(F.count("*"), F.avg("n")).first()
+    frequency = held.filter("word is not null").groupBy("word").agg(F.count("*").alias("n"))
     texts = id_and_text(docs, id_col, text_col)
     found = None
     for part in range(parts):
-        own = items if parts == 1 else items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(sorted(own.collect(), key=str), threshold))
+        own = sorted(items.filter(F.col("part") == part).select("item", "text").collect(), key=str)
+        known = frequency.join(held.filter(F.col("part") == part).select("word").distinct(), "word", "left_semi").collect()
+        about = Statistics(count, mean or 1.0, {bytes(w): n for w, n in known})
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(own, threshold, about))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -152,7 +193,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, id
                         for k, s in index.value.search(t)]
                 yield pd.DataFrame(rows, columns=["id", "item", "score"])
 
-        kinds = {name: kind.simpleString() for df in (texts, items) for name, kind in ((f.name, f.dataType) for f in df.schema)}
+        kinds = {name: kind.simpleString() for df in (texts, items.select("item")) for name, kind in ((f.name, f.dataType) for f in df.schema)}
         hits = texts.mapInPandas(search, f"id {kinds['id']}, item {kinds['item']}, score double")
         found = hits if found is None else found.unionByName(hits)
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "score")
