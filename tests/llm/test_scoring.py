@@ -3,6 +3,8 @@
 import hashlib
 import math
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -48,6 +50,14 @@ def test_toxic_words_are_learnt_without_clean_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_repeated_ids_do_not_multiply_examples(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda examples, prior: (seen.append(examples.count()), ({}, 0.0))[1])
+    docs = spark.createDataFrame([(k % 5, f"text {k}") for k in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 2)) for k in range(5)] * 3, "doc_id long, toxic int")
+    assert toxicity.score_toxicity(docs, labels).count() == 300 and 0 < seen[0] <= 10
+
+
 # Made-up personal data.
 FORMS = "é a@b.c.d, x@y 10.0.0.255 1.2.3.256 4111 1111 1111 1111 4111-1111-1111-1112 +1 (555) 010-0199 +12 3"
 
@@ -72,6 +82,36 @@ def test_base_spans(text, spans):
     assert sanitise.base_spans(text) == spans
 
 
+def test_base_spans_equal_the_plain_patterns():
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choice("ab1_.@- ") for _ in range(draw.randint(1, 40)))
+        spans = sanitise.base_spans(text)
+        assert [(a, b) for a, k, b in spans if k == 0] == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        text = "".join(draw.choice("12..") for _ in range(40))
+        plain = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) <= 255]
+        assert [(a, b) for a, k, b in sanitise.base_spans(text) if k == 1] == plain
+
+
+def test_long_runs_take_no_longer_than_their_length():
+    n, started = 1_000_000, time.process_time()
+    for text in ("1" * n, "a@" + "b" * n, "b" * n + "@", "1." * n, "+1" + "(" * n, "a@" * n, "@" + "a.b_" * n):
+        assert sanitise.base_spans(text) == [] or text.startswith(("1.", "@"))
+    assert time.process_time() - started < 60
+
+
+def test_rows_of_one_id_keep_their_own_spans(spark):
+    # Made-up names and addresses; all documents but the filler have the same id, or none.
+    texts = [f"{prose(k, 30)} ask quillon at q7@mail.example {prose(60 + k, 30)}" for k in range(6)]
+    rows = [(k, t) for k, t in enumerate(texts)] + [(7, "met quillon"), (7, "a@b.cc and then quillon"), (None, "so quillon left"), (7, None)]
+    docs = spark.createDataFrame(rows + [(k, prose(k, 60)) for k in range(200, 500)], "doc_id long, text string")
+    found = sanitise.find_personal_data(docs)
+    assert found.count() == len(rows) + 300
+    clean = {r.text for r in sanitise.redact(docs, found).filter("doc_id = 7 or doc_id is null").collect()}
+    named = {" ".join(w for w in (t or "").replace("[email holder]", "").split()) for t in clean}
+    assert named == {"met", "[email] and then", "so left", ""} and None in clean
+
+
 def test_a_term_that_gives_an_address_away(spark):
     # The name and the address are made up. The name stands by the address in differing texts, and once alone.
     texts = [f"{prose(k, 30)} ask quillon at q7@mail.example {prose(60 + k, 30)}" for k in range(6)]

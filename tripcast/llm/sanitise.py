@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.components import connected_components
-from tripcast.llm.tables import id_and_text, saved
+from tripcast.llm.tables import id_and_text, saved, unused
 
 # In the order in which spans with the same start are listed; terms come last.
 KINDS = ("email", "ip", "card", "phone", "term")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# What may stand before the @ of an email, and the rest of it. Possessive repeats keep long runs linear.
+_BEFORE_AT = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_FROM_AT = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"\w{3,}")
-_SPACE = re.compile(r"\s")
 # Words on each side of an entity that count as near.
 WINDOW = 10
 # Surroundings that share this part of their terms are copies of each other.
@@ -59,16 +61,14 @@ def _luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    # No match crosses white space, so only the stretches around each @ are searched.
-    done, at = 0, text.find("@")
-    while at >= 0:
-        left = at
-        while left > done and not text[left - 1].isspace():
-            left -= 1
-        right = _SPACE.search(text, at)
-        done = right.start() if right else len(text)
-        yield from (m.span() for m in _EMAIL.finditer(text, left, done))
-        at = text.find("@", done)
+    done = 0
+    for rest in _FROM_AT.finditer(text):
+        start = rest.start()
+        while start > done and text[start - 1] in _BEFORE_AT:
+            start -= 1
+        if start < rest.start():
+            done = rest.end()
+            yield start, done
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -87,10 +87,13 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _terms_near(text: str, start: int, end: int) -> list[str]:
-    before = [m[0].lower() for m in _TERM.finditer(text, max(0, start - 24 * WINDOW), start)][-WINDOW:]
-    after = [m[0].lower() for m in _TERM.finditer(text, end, end + 24 * WINDOW)][:WINDOW]
-    return sorted({t for t in before + after if not t.isdigit()})
+def _terms_near(text: str, words: list[tuple[int, int]], start: int, end: int) -> list[str]:
+    """The terms among the ``WINDOW`` words before and after a span; ``words`` are the places of all the text's words."""
+    first, next_ = bisect_left(words, (start,)), bisect_left(words, (end,))
+    if first and words[first - 1][1] > start:  # reaches into the span
+        first -= 1
+    near = words[max(0, first - WINDOW):first] + words[next_:next_ + WINDOW]
+    return sorted({t for t in (text[a:b].lower() for a, b in near) if not t.isdigit()})
 
 
 def _bands(terms: list[str]) -> list[int]:
@@ -103,9 +106,9 @@ def _bands(terms: list[str]) -> list[int]:
 
 def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, list[str], list[int]]]:
     """(entity, kind, terms near it, their bands) of each span."""
-    near = []
+    near, words = [], [m.span() for m in _TERM.finditer(text)]
     for start, kind, end in spans:
-        terms = _terms_near(text, start, end)
+        terms = _terms_near(text, words, start, end)
         entity = text[start:end].lower() if kind < 2 else "".join(c for c in text[start:end] if c.isdigit())
         near.append((f"{KINDS[kind]}:{entity}", kind, terms, _bands(terms)))
     return near
@@ -115,7 +118,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         spans = [base_spans(t) for t in batch["text"]]
         near = [_surroundings(t, s) if s else [] for t, s in zip(batch["text"], spans)]
-        yield pd.DataFrame({"id": batch["id"], "spans": spans, "near": near})
+        yield pd.DataFrame({"id": batch["id"], "text_hash": batch["text_hash"], "spans": spans, "near": near})
 
 
 def with_context(rows: DataFrame, name: str) -> DataFrame:
@@ -131,7 +134,7 @@ def with_context(rows: DataFrame, name: str) -> DataFrame:
 
 
 def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remove: float, contexts: int) -> tuple[DataFrame, DataFrame]:
-    """The revealing terms (term, kind, disclosure, removed), and where possible terms stand: (id, term, start, end).
+    """The revealing terms (term, kind, disclosure, removed), and where possible terms stand: (id, text_hash, term, start, end).
 
     A term that already stands near too many entities to reveal one of them
     is dropped before the texts are searched, which loses none: its count
@@ -164,7 +167,8 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
         known: dict[str, bool] = {}
         for batch in batches:
             rows = []
-            for i, text in zip(batch["id"], batch["text"]):
+            for i, digest, text in zip(batch["id"], batch["text_hash"], batch["text"]):
+                words: list[tuple[int, int]] = []
                 for m in _TERM.finditer(text):
                     hit = known.get(m[0])
                     if hit is None:
@@ -174,12 +178,13 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
                             known.clear()
                         known[m[0]] = hit
                     if hit:
-                        terms = _terms_near(text, m.start(), m.end())
-                        rows.append((i, m[0].lower(), m.start(), m.end(), terms, _bands(terms)))
-            yield pd.DataFrame(rows, columns=["id", "term", "start", "end", "terms", "bands"])
+                        words = words or [w.span() for w in _TERM.finditer(text)]
+                        terms = _terms_near(text, words, m.start(), m.end())
+                        rows.append((i, digest, m[0].lower(), m.start(), m.end(), terms, _bands(terms)))
+            yield pd.DataFrame(rows, columns=["id", "text_hash", "term", "start", "end", "terms", "bands"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    columns = f"id {kind}, term string, start int, end int"
+    columns = f"id {kind}, text_hash long, term string, start int, end int"
     if filled:
         places = with_context(texts.mapInPandas(locate, f"{columns}, terms array<string>, bands array<long>"), "disclosure-places")
     else:
@@ -188,7 +193,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, generalise: float, remo
     terms = (possible.join(with_term, "term").withColumn("disclosure", disclosure(F.greatest("with_term", "both")))
              .filter(F.col("disclosure") >= generalise).groupBy("term")
              .agg(F.max("disclosure").alias("disclosure"), F.max_by("kind", F.struct("disclosure", "kind")).alias("kind")))
-    return terms.withColumn("removed", F.col("disclosure") >= remove), places.select("id", "term", "start", "end")
+    return terms.withColumn("removed", F.col("disclosure") >= remove), places.select("id", "text_hash", "term", "start", "end")
 
 
 def _listed(spans: Column) -> Column:
@@ -198,32 +203,36 @@ def _listed(spans: Column) -> Column:
 
 def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, contexts: int = 4,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, counts by kind, ``base_sha256``, ``spans`` and the revealing ``terms``.
+    """One row per document: id, counts by kind, ``base_sha256``, ``spans``, the revealing ``terms`` and ``text_hash``.
 
     ``spans`` lists everything found as ``kind:start:end``, in code points, by
     start; ``base_sha256`` is the digest of that list without terms. ``terms``
     holds start, end, the kind of entity given away and whether the term is to
-    be removed or only generalised. Null and empty texts have none. Rows that
-    repeat an id get the terms of all of them.
+    be removed or only generalised. Null and empty texts have none. Rows whose
+    id is null or repeated get the terms of their own text, which ``text_hash``
+    identifies; as evidence, rows of one id count as one document and rows
+    without an id do not count.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    texts = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    found = saved(texts.mapInPandas(_find, f"id {kind}, spans array<{SPAN}>, near array<struct<entity:string, kind:int, terms:array<string>, bands:array<bigint>>>"),
+    found = saved(texts.mapInPandas(_find, f"id {kind}, text_hash long, spans array<{SPAN}>, near array<struct<entity:string, kind:int, terms:array<string>, bands:array<bigint>>>"),
                   "personal-data")
     terms, places = disclosing_terms(found, texts, generalise, remove, contexts)
-    by_doc = places.join(terms, "term").groupBy("id").agg(
+    by_doc = places.join(terms, "term").groupBy(F.col("id").alias("held_by"), F.col("text_hash").alias("held_in")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end", F.get(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).alias("reveals"), "removed"))).alias("terms"))
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
     extra = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), F.lit(4).alias("kind"), t["end"].alias("end")))
     every = F.array_sort(F.concat("spans", F.coalesce(extra, F.array().cast(f"array<{SPAN}>"))))
-    return found.select("id", "spans").join(by_doc, "id", "left").select(
+    own = F.col("id").eqNullSafe(F.col("held_by")) & (F.col("text_hash") == F.col("held_in"))
+    return found.select("id", "text_hash", "spans").join(by_doc, own, "left").select(
         F.col("id").alias(id_col), *[count(k) for k in range(4)], F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
-        _listed(every).alias("spans"), "terms")
+        _listed(every).alias("spans"), "terms", "text_hash")
 
 
 def redact(docs: DataFrame, personal: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every found span replaced: entities by their kind, revealing terms by what they point to
-    or by nothing. Overlapping spans are replaced together, by the first one's label."""
+    or by nothing. Overlapping spans are replaced together, by the first one's label. Every text gets its own
+    spans, whatever its id; null texts stay null."""
     def replace(text: pd.Series, spans: pd.Series, terms: pd.Series) -> pd.Series:
         done = []
         for t, listed, revealing in zip(text, spans, terms):
@@ -239,6 +248,8 @@ def redact(docs: DataFrame, personal: DataFrame, id_col: str = "doc_id", text_co
             done.append(None if t is None else "".join([*out, t[at:]]))
         return pd.Series(done, dtype=object)
 
-    found = personal.select(id_col, F.col("spans").alias("_spans"), F.col("terms").alias("_terms")).dropDuplicates([id_col])
-    return docs.join(found, id_col, "left").withColumn(text_col, F.pandas_udf(replace, "string")(text_col, "_spans", "_terms")) \
-        .select(docs.columns)
+    names = [unused(n, docs) for n in ("_id", "_hash", "_spans", "_terms")]
+    held_by, held_in, spans, terms = names
+    found = personal.select(id_col, "text_hash", "spans", "terms").toDF(*names).dropDuplicates([held_by, held_in])
+    own = docs[id_col].eqNullSafe(F.col(held_by)) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col(held_in))
+    return docs.join(found, own, "left").withColumn(text_col, F.pandas_udf(replace, "string")(text_col, spans, terms)).select(docs.columns)

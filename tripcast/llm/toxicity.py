@@ -76,12 +76,11 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": every, "toxic": [toxic[w] for w in every], "other": [other[w] for w in every]})
 
 
-def fit(examples: DataFrame, prior: float, deviations: float = 4.0, vocabulary: int = 50_000) -> tuple[dict[bytes, float], float]:
+def fit(examples: DataFrame, prior: float, deviations: float = 4.0) -> tuple[dict[bytes, float], float]:
     """Weight by word, and the constant, from ``examples`` (text, positive), whose number the caller bounds.
 
     Features are the words and beginnings that toxic examples hold more often than the others
-    do, by at least ``deviations`` standard deviations of what chance gives; of
-    more than ``vocabulary`` such words, the clearest.
+    do, by at least ``deviations`` standard deviations of what chance gives.
     """
     examples = saved(examples, "toxicity-examples")
     positives, others = examples.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
@@ -90,7 +89,7 @@ def fit(examples: DataFrame, prior: float, deviations: float = 4.0, vocabulary:
     chosen = (examples.mapInPandas(_word_counts, "word binary, toxic long, other long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
               .withColumn("clear", clear).filter(F.col("clear") >= deviations)
-              .orderBy(F.desc("clear"), "word").limit(vocabulary).collect())
+              .orderBy(F.desc("clear"), "word").collect())
     number = {bytes(r["word"]): k for k, r in enumerate(chosen)}
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +109,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     Only labels outside the held-out fold are read: the toxic ones are the
     positives, and the share of toxic ones among them is the class prior. The
     model is fitted on at most ``positives`` toxic and ``unlabelled`` other
-    documents, chosen by hash; every document is scored over its whole text.
+    documents, chosen by hash, repeated ids once; every document is scored over its whole text.
     Null and empty texts get the score of a text without any known word.
     Without toxic examples every score is 0.
     """
@@ -120,9 +119,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     if toxic:
         pick = F.xxhash64(F.lit(3), "id")
         shown = known.filter("toxic = 1").select("id").distinct().orderBy(pick, "id").limit(positives).withColumn("positive", F.lit(True))
-        mixed = texts.select("id").filter(crc_remainder("id", folds) != held_out).orderBy(pick, "id").limit(unlabelled) \
+        mixed = texts.select("id").filter(crc_remainder("id", folds) != held_out).distinct().orderBy(pick, "id").limit(unlabelled) \
             .withColumn("positive", F.lit(False))
-        examples = texts.join(F.broadcast(shown.unionByName(mixed)), "id").select("text", "positive")
+        examples = texts.join(F.broadcast(shown.unionByName(mixed)), "id").groupBy("id", "positive").agg(F.min("text").alias("text")).drop("id")
         weights, constant = fit(examples, min(toxic / labelled, 0.99))
     else:
         weights, constant = {}, -np.inf
