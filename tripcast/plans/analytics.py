@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast import schemas
+from tripcast.functions import dates
 from tripcast.operators import cleaning
 from tripcast.plans import sessions as session_plans
 from tripcast.plans import users as user_plans
@@ -173,3 +174,23 @@ def action_booking_lift(spark: SparkSession, folder: str) -> DataFrame:
     share = F.col("booked") / F.col("users")
     return per.select("action", "users", "booked", share.alias("booked_share"),
                       F.when(overall > 0, share / overall).alias("lift"))
+
+
+def booking_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of accounts that have booked by each day after sign-up, per sign-up app.
+
+    Accounts without a booking count for as long as they were watched, so newer
+    ones do not lower the share (the product-limit estimate). Accounts are
+    counted per app and day first; the running figures are taken over those counts.
+    """
+    train = src.train_users(spark, folder)
+    rows = train.select("signup_app", F.to_date(user_plans.created_filled(train)).alias("created"),
+                        F.to_date(dates.parse_date(F.col("date_first_booking"), "date_first_booking")).alias("booked"))
+    end = F.lit(rows.agg(F.max("booked")).first()[0]).cast("date")
+    counts = (rows.where((F.col("created") <= end) & (F.col("booked").isNull() | (F.col("booked") >= F.col("created"))))
+              .groupBy("signup_app", F.datediff(F.coalesce("booked", end), "created").alias("day"))
+              .agg(F.count("*").alias("n"), F.count("booked").alias("booked")))
+    app = Window.partitionBy("signup_app")
+    at_risk = counts.withColumn("at_risk", F.sum("n").over(app.orderBy(F.desc("day")))).where("booked > 0")
+    still_waiting = F.product(1 - F.col("booked") / F.col("at_risk")).over(app.orderBy("day"))
+    return at_risk.select("signup_app", "day", "at_risk", "booked", (1 - still_waiting).alias("booked_share"))

@@ -101,3 +101,26 @@ def first_week_matrix(spark: SparkSession, folder: str) -> DataFrame:
     known = feature_plans.user_feature_rows(user_plans.cleaned_accounts(spark, folder)) \
         .unionByName(actions).unionByName(encoding.numeric_rows(totals, "id", ("requests", "active_days", "hours_since_last")))
     return known.join(accounts.select("id", "label"), "id").select("id", "label", "feature", "value")
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts of each sign-up week are still active in each week after sign-up.
+
+    Only weeks that the log covers for every account of the cohort are listed.
+    The log is reduced to one row per account and day before it meets the
+    accounts, so repeated requests and the crawler weigh nothing.
+    """
+    log = src.timed_requests(spark, folder)
+    first, last = log.agg(F.to_date(F.min("requested_at")), F.to_date(F.max("requested_at"))).first()
+    rows = user_plans.account_rows(spark, folder)
+    accounts = rows.select("id", F.to_date(user_plans.created_filled(rows)).alias("created")).withColumn("cohort", F.to_date(F.date_trunc("week", "created")))
+    days = log.where(F.col("user_id").isNotNull() & F.col("requested_at").isNotNull()) \
+        .select(F.col("user_id").alias("id"), F.to_date("requested_at").alias("day")).distinct()
+    active = (days.join(accounts, "id").where("day >= created").select("id", "cohort", F.floor(F.datediff("day", "created") / 7).cast("int").alias("week"))
+              .distinct().groupBy("cohort", "week").agg(F.count("*").alias("active")))
+    # The last account of a cohort signs up 6 days after its Monday, and its week ends another 6 days later.
+    complete = F.floor((F.datediff(F.lit(last).cast("date"), "cohort") - 12) / 7).cast("int")
+    weeks = (accounts.where(F.col("cohort") >= F.lit(first).cast("date")).groupBy("cohort").agg(F.count("*").alias("accounts"))
+             .where(complete >= 0).select("cohort", F.explode(F.sequence(F.lit(0), complete)).alias("week"), "accounts"))
+    found = F.coalesce("active", F.lit(0))
+    return weeks.join(active, ["cohort", "week"], "left").select("cohort", "week", "accounts", found.alias("active"), (found / F.col("accounts")).alias("share"))
