@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +14,40 @@ from tripcast.session import fresh_path
 from tripcast.sources import tables as src
 
 SEGMENTS = 8
-# Accounts that may change their segment in the last round, as a share of all.
-SETTLED = 0.001
+# Accounts that may end up nearer to another segment's mean than to their own, as a share of all.
+SETTLED = 0.005
 ROUNDS = 200
 
 
-def _distances(profile: str, centres: Sequence[Sequence[float]]) -> Column:
-    """Squared distance of the profile to each centre."""
-    to = lambda c: F.aggregate(F.zip_with(profile, F.lit(c), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, d: a + d)
-    return F.array(*[to([float(x) for x in c]) for c in centres])
+def _distance_rows(profiles: pd.Series, centres: Sequence[Sequence[float]]) -> np.ndarray:
+    return ((np.stack(profiles.to_numpy())[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
 
 
+# Centres travel with the function, not in the plan, so every round runs the code that the first one compiled.
 def _nearest(profile: str, centres: Sequence[Sequence[float]]) -> Column:
     """Number of the nearest centre, the smaller one of equals."""
-    distances = _distances(profile, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    def number(profiles: pd.Series) -> pd.Series:
+        return pd.Series(_distance_rows(profiles, centres).argmin(axis=1) if len(profiles) else [], dtype="int32")
+
+    return F.pandas_udf(number, "int")(profile)
+
+
+def _squared_distance(profile: str, centres: Sequence[Sequence[float]], segment: str | None = None) -> Column:
+    """Squared distance to the centre of ``segment``, or to the nearest one."""
+    def least(profiles: pd.Series) -> pd.Series:
+        return pd.Series(_distance_rows(profiles, centres).min(axis=1) if len(profiles) else [], dtype=float)
+
+    def own(profiles: pd.Series, segments: pd.Series) -> pd.Series:
+        return pd.Series(_distance_rows(profiles, centres)[np.arange(len(profiles)), segments] if len(profiles) else [], dtype=float)
+
+    return F.pandas_udf(least, "double")(profile) if segment is None else F.pandas_udf(own, "double")(profile, segment)
 
 
 def spread_out(profiles: DataFrame, k: int) -> list[list[float]]:
     """``k`` different profiles: the commonest one, then always that farthest from those chosen (fewer if there are fewer)."""
     chosen = [profiles.orderBy(F.desc("accounts"), "profile").first()["profile"]]
     while len(chosen) < k:
-        far = profiles.select("profile", F.array_min(_distances("profile", chosen)).alias("d")).orderBy(F.desc("d"), "profile").first()
+        far = profiles.select("profile", _squared_distance("profile", chosen).alias("d")).orderBy(F.desc("d"), "profile").first()
         if far["d"] == 0:
             break
         chosen.append(far["profile"])
@@ -60,7 +74,7 @@ def segment_centres(profiles: DataFrame, k: int) -> tuple[list[list[float]], lis
         means = [[found[c][f"s{i}"] / found[c]["n"] for i in range(size)] if c in found else None for c in range(len(centres))]
         for c in (c for c, m in enumerate(means) if m is None):
             held = [m for m in means if m]
-            means[c] = profiles.orderBy(F.desc(F.array_min(_distances("profile", held))), "profile").first()["profile"]
+            means[c] = profiles.select("profile", _squared_distance("profile", held).alias("d")).orderBy(F.desc("d"), "profile").first()["profile"]
         before, centres = centres, means
     return before, centres
 
@@ -86,4 +100,4 @@ def account_segments(spark: SparkSession, folder: str, segments: int = SEGMENTS)
     assigning, means = segment_centres(profiles, segments)
     profiles.unpersist()
     placed = accounts.withColumn("segment", _nearest("profile", assigning))
-    return placed.select("user_id", "segment", F.sqrt(F.get(_distances("profile", means), "segment")).alias("distance"))
+    return placed.select("user_id", "segment", F.sqrt(_squared_distance("profile", means, "segment")).alias("distance"))
