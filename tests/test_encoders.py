@@ -50,3 +50,11 @@ def test_very_many_names(spark, monkeypatch):
     owners = spark.createDataFrame([("c", n, n, True) for n in names], "column string, value string, short_name string, wins boolean")
     dense = encoding.dense_indicators(spark.createDataFrame([("x", names[5]), ("y", None)], "id string, c string"), "id", owners, "c")
     assert dense.count() == 100_000 and [tuple(r) for r in dense.where("value = 1").collect()] == [("x", names[5], 1)]
+
+
+def test_rows_that_grow_are_dealt_out_evenly(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = spark.createDataFrame([("c", n, n, True) for n in "xyz"], "column string, value string, short_name string, wins boolean")
+    dense = encoding.dense_indicators(spark.range(800).coalesce(1).select("id", F.lit("x").alias("c")), "id", owners, "c")
+    per_task = dense.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == tasks and max(r["count"] for r in per_task) <= 2 * 2_400 / tasks
