@@ -58,3 +58,10 @@ def test_rows_that_grow_are_dealt_out_evenly(spark):
     dense = encoding.dense_indicators(spark.range(800).coalesce(1).select("id", F.lit("x").alias("c")), "id", owners, "c")
     per_task = dense.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) == tasks and max(r["count"] for r in per_task) <= 2 * 2_400 / tasks
+
+
+def test_wide_rows_are_filled_in_by_many_tasks(spark):
+    long = spark.range(800).coalesce(1).select("id", F.lit("n1").alias("feature"), F.lit(1.0).alias("value"))
+    wide = encoding.to_wide(long, "id", ["n1", "n2"])
+    assert wide.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(wide) == {(k, 1, 0) for k in range(800)}
