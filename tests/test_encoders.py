@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tripcast.operators import encoding
-from tripcast.plans import features
+from tripcast.plans import features, users
 from tests.tables import linked
 
 
@@ -65,3 +65,10 @@ def test_wide_rows_are_filled_in_by_many_tasks(spark):
     wide = encoding.to_wide(long, "id", ["n1", "n2"])
     assert wide.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows(wide) == {(k, 1, 0) for k in range(800)}
+
+
+def test_accounts_are_not_gathered_by_value(spark, small):
+    accounts = users.cleaned_accounts(spark, small)
+    for found in (features.user_feature_rows(accounts), features.one_hot_users(spark, small), features.one_hot_column(spark, small)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
