@@ -72,3 +72,5 @@ def test_accounts_are_not_gathered_by_value(spark, small):
     for found in (features.user_feature_rows(accounts), features.one_hot_users(spark, small), features.one_hot_column(spark, small)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        # The join is planned by the size of names that are written already.
+        assert any("_names-" in file for file in found.inputFiles())
