@@ -1,6 +1,7 @@
 """Physical-plan checks: no Python in feature jobs, pruned scans, no needless shuffles."""
 
 from tripcast.plans import features, sessions, users
+from tripcast.sources import tables as src
 
 
 def plan(df):
@@ -24,3 +25,14 @@ def test_scan_reads_only_needed_columns(spark, small):
     text = plan(sessions.primary_device(spark, small))
     assert "action_detail" not in text
     assert "isnotnull(user_id)" in text.replace(" ", "").lower() or "IsNotNull(user_id)" in text
+
+
+def shuffles(df):
+    """What each shuffle of the plan deals its rows out by: the number of columns."""
+    return sorted(x.split("), ")[0].split("(")[1].count(",") for x in plan(df).split("Exchange hashpartitioning")[1:])
+
+
+def test_session_counts_are_shuffled_twice(spark, small):
+    counts = sessions.session_counts(src.web_sessions(spark, small))
+    named = sessions.encoding.count_features(counts, "user_id")
+    assert shuffles(named) == [1, 4]
