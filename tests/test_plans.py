@@ -36,3 +36,9 @@ def test_session_counts_are_shuffled_twice(spark, small):
     counts = sessions.session_counts(src.web_sessions(spark, small))
     named = sessions.encoding.count_features(counts, "user_id")
     assert shuffles(named) == [1, 4]
+
+
+def test_only_distinct_rows_are_counted_from_whole_rows(spark, small):
+    # One shuffle of whole rows; all others are by user.
+    width = len(src.web_sessions(spark, small).columns)
+    assert shuffles(sessions.session_activity_summary(spark, small)) == [1, 1, width]
