@@ -1,6 +1,6 @@
 """Physical-plan checks: no Python in feature jobs, pruned scans, no needless shuffles."""
 
-from tripcast.plans import features, sessions, users
+from tripcast.plans import features, quality, sessions, users
 from tripcast.sources import tables as src
 
 
@@ -42,3 +42,4 @@ def test_only_distinct_rows_are_counted_from_whole_rows(spark, small):
     # One shuffle of whole rows; all others are by user.
     width = len(src.web_sessions(spark, small).columns)
     assert shuffles(sessions.session_activity_summary(spark, small)) == [1, 1, width]
+    assert shuffles(quality.sessions_quality_check(spark, small)) == [width]

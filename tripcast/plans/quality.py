@@ -98,32 +98,27 @@ def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def sessions_quality_check(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Rule counts over the log; rows with no account (null or orphan id) are quarantined.
 
-    Every rule is a property of a whole row, so the report is computed from
-    the distinct whole rows with their copy counts: one scan and one
-    partial-aggregated shuffle of the log, plus the small per-user anti join
-    that finds orphan ids.
+    Most rules are counted as the log is read. Only repeats need whole rows,
+    which are shuffled once, to count the distinct ones. The orphan ids are
+    written first: their real size decides how the log is joined to them.
     """
     sessions = src.web_sessions(spark, folder)
-    copies = activity.whole_row_copies(sessions)
-    orphans = orphan_user_rows(spark, folder).select("user_id").withColumn("_orphan", F.lit(True))
-    flagged = copies.join(orphans, on="user_id", how="left")
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
-
-    counts = flagged.agg(
-        F.sum("copies").alias("_all"),
-        rows_where(F.col("user_id").isNull()).alias("null_user"),
-        rows_where(F.col("_orphan").isNotNull()).alias("orphan_user"),
-        rows_where(F.col("action").isNull()).alias("null_action"),
-        rows_where(F.col("device_type").isNull()).alias("null_device"),
-        rows_where(F.col("secs_elapsed").isNull()).alias("null_secs"),
-        rows_where(F.length("action_detail") > LONG_DETAIL_CHARS).alias("long_detail"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
-    )
+    path = fresh_path(spark, "orphan_users")
+    orphan_user_rows(spark, folder).write.parquet(path)
+    orphans = spark.read.parquet(path)
+    counts = sessions.agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count_if(F.col("user_id").isNull()).alias("null_user"),
+        F.count_if(F.col("action").isNull()).alias("null_action"),
+        F.count_if(F.col("device_type").isNull()).alias("null_device"),
+        F.count_if(F.col("secs_elapsed").isNull()).alias("null_secs"),
+        F.count_if(F.length("action_detail") > LONG_DETAIL_CHARS).alias("long_detail"),
+    ).crossJoin(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_user"))) \
+        .crossJoin(sessions.distinct().agg(F.count(F.lit(1)).alias("_different"))) \
+        .withColumn("repeated", F.col("_all") - F.col("_different"))
     report = _rule_rows(counts, SESSION_RULES, ["_all"]).select(
         "rule", "rows",
-        F.when(F.coalesce(F.col("_all"), F.lit(0)) == 0, F.lit(0.0)).otherwise(F.col("rows") / F.col("_all")).alias("share"))
+        F.when(F.col("_all") == 0, F.lit(0.0)).otherwise(F.col("rows") / F.col("_all")).alias("share"))
 
     null_rows = sessions.where(F.col("user_id").isNull()).withColumn("rule", F.lit("null_user"))
     orphan_log = sessions.join(orphans.select("user_id"), on="user_id", how="left_semi") \
