@@ -1,6 +1,9 @@
 """Physical-plan checks: no Python in feature jobs, pruned scans, no needless shuffles."""
 
+from pyspark.sql import functions as F
+
 from tripcast.plans import features, quality, sessions, users
+from tripcast.sources import keyed
 from tripcast.sources import tables as src
 
 
@@ -43,3 +46,9 @@ def test_only_distinct_rows_are_counted_from_whole_rows(spark, small):
     width = len(src.web_sessions(spark, small).columns)
     assert shuffles(sessions.session_activity_summary(spark, small)) == [1, 1, width]
     assert shuffles(quality.sessions_quality_check(spark, small)) == [width]
+
+
+def test_batch_sums_are_dealt_out_by_their_first_key(spark):
+    parts = spark.range(9).select((F.col("id") % 3).alias("a"), (F.col("id") % 2).alias("b"), F.lit(1).alias("n"))
+    found = keyed.summed(parts, ["a", "b"], ["n"])
+    assert shuffles(found) == [1] and sorted(map(tuple, found.collect())) == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 2), (2, 0, 2), (2, 1, 1)]
